@@ -9,6 +9,8 @@ from equitylake.operators import predictions as pr
 from equitylake.operators import research as rs
 from equitylake.operators.fundamentals import VALUATION
 from equitylake.operators.labels import forward_labels, label_distribution as _label_distribution
+from equitylake.operators.quality import check_constraints as _check_constraints
+from equitylake.sources.landed import read_landed
 from equitylake.operators.macro import with_macro_v2
 from equitylake.plans import inputs
 
@@ -63,15 +65,6 @@ def classification_report(spark: SparkSession, base: str) -> DataFrame:
     return pr.classification_report(inputs.predictions(spark, base))
 
 
-def backfill_prediction_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    """Outcomes filled from the labels of the current bars (see ``warehouse_jobs`` for
-    the job that rewrites the stored prediction table)."""
-    filled = pr.backfill_outcomes(inputs.predictions(spark, base), forward_labels(inputs.bars(spark, base)))
-    return filled.select(
-        "ticker", "prediction_date", "model_version", "predicted_label", "actual_label", "actual_return", "is_correct"
-    )
-
-
 def find_rows(spark: SparkSession, base: str, condition=None, columns=None, limit: int = 0) -> DataFrame:
     """Predictions matching ``condition`` (a Column; default BUY with confidence >= 0.7),
     projected to ``columns``; ``limit`` 0 means all matches."""
@@ -157,6 +150,17 @@ def store_health(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def check_constraints(spark: SparkSession, base: str) -> DataFrame:
+    """Violations of the unique, not-null and known-ticker rules on the landed tables,
+    keys compared as stored."""
+    tables = {
+        "bar_feed": (read_landed(spark, base, "bar_feed"), ["ticker", "date"], ["open", "high", "low", "close"]),
+        "valuation_snapshots": (read_landed(spark, base, "valuation_snapshots"), ["ticker", "date"], []),
+        "prediction_log": (read_landed(spark, base, "prediction_log"), ["ticker", "prediction_date", "model_version"], []),
+    }
+    return _check_constraints(tables, inputs.companies(spark, base))
+
+
 # ---------------------------------------------------------------- labels
 
 

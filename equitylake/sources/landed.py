@@ -24,8 +24,11 @@ def read_landed(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def stream_landed(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one landed input: new files under its folder become new micro-batches."""
+    """Streaming read of one landed input folder: files become micro-batches in the
+    order they landed, one file per micro-batch by default (a delivery is one file)."""
     reader = spark.readStream.schema(LANDED[name])
+    if max_files_per_trigger is None:
+        max_files_per_trigger = 1
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landed_path(base, name))

@@ -71,6 +71,8 @@ class ParquetTable:
                 return full
         if path_exists(self.spark, os.path.join(self.path, "_SUCCESS")):
             return self.path
+        if self.partition_by and any(d.startswith(f"{self.partition_by[0]}=") for d in list_dirs(self.spark, self.path)):
+            return self.path
         return None
 
     def exists(self) -> bool:
