@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from equitylake.functions.columns import pct_change, series_window
 
-W = series_window("ticker", "date")
+def W():
+    """Per-ticker rows in date order (built on use: window specs need a live session)."""
+    return series_window("ticker", "date")
 
 FUNDAMENTALS = [
     "revenue_growth_yoy", "eps_growth_yoy", "net_income_growth_yoy", "revenue_momentum_ttm", "earnings_momentum_ttm",
@@ -23,11 +25,11 @@ def fundamental_features(statements: DataFrame) -> DataFrame:
     return statements.select(
         "ticker",
         "date",
-        pct_change("revenue", W, 1).alias("revenue_growth_yoy"),
-        pct_change("eps", W, 1).alias("eps_growth_yoy"),
-        pct_change("net_income", W, 1).alias("net_income_growth_yoy"),
-        pct_change("revenue", W, 4).alias("revenue_momentum_ttm"),
-        pct_change("eps", W, 4).alias("earnings_momentum_ttm"),
+        pct_change("revenue", W(), 1).alias("revenue_growth_yoy"),
+        pct_change("eps", W(), 1).alias("eps_growth_yoy"),
+        pct_change("net_income", W(), 1).alias("net_income_growth_yoy"),
+        pct_change("revenue", W(), 4).alias("revenue_momentum_ttm"),
+        pct_change("eps", W(), 4).alias("earnings_momentum_ttm"),
     )
 
 

@@ -27,11 +27,13 @@ from equitylake.functions.columns import (
 )
 from equitylake.functions.ema import RN, drop_blocks, with_blocks, with_ema
 
-W = series_window("ticker", "date")
+def W():
+    """Per-ticker rows in date order (built on use: window specs need a live session)."""
+    return series_window("ticker", "date")
 
 
 def _delta(c: str = "close"):
-    return F.col(c) - F.lag(F.col(c), 1).over(W)
+    return F.col(c) - F.lag(F.col(c), 1).over(W())
 
 
 # ---------------------------------------------------------------- moving means
@@ -40,7 +42,7 @@ def _delta(c: str = "close"):
 def with_sma(df: DataFrame, periods=(20, 50, 200), source="close", prefix="sma", partial=False) -> DataFrame:
     """Moving means of ``source``; full windows (NULL for rows 1..n-1) unless ``partial``."""
     agg = partial_window if partial else full_window
-    return df.withColumns({f"{prefix}_{n}": agg(F.avg, source, W, n) for n in periods})
+    return df.withColumns({f"{prefix}_{n}": agg(F.avg, source, W(), n) for n in periods})
 
 
 # ---------------------------------------------------------------- EMA and MACD
@@ -83,7 +85,7 @@ def with_rsi(df: DataFrame, periods=(14,), partial=False) -> DataFrame:
     cols = {}
     for n in periods:
         agg = partial_window if partial else full_window
-        g, l = agg(F.avg, "__gain", W, n), agg(F.avg, "__loss", W, n)
+        g, l = agg(F.avg, "__gain", W(), n), agg(F.avg, "__loss", W(), n)
         rsi = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + safe_div(g, l))
         if partial:
             cols[f"rsi_{n}"] = F.coalesce(rsi, F.lit(50.0))
@@ -97,13 +99,13 @@ def with_rsi(df: DataFrame, periods=(14,), partial=False) -> DataFrame:
 
 def with_atr(df: DataFrame, period=14, partial=False, with_pct=False) -> DataFrame:
     """Mean true range; row 1's true range is high - low (greatest skips NULLs)."""
-    prev = F.lag("close", 1).over(W)
+    prev = F.lag("close", 1).over(W())
     tr = F.greatest(
         F.col("high") - F.col("low"), F.abs(F.col("high") - prev), F.abs(F.col("low") - prev)
     )
     out = df.withColumn("__tr", tr)
     agg = partial_window if partial else full_window
-    out = out.withColumn(f"atr_{period}", agg(F.avg, "__tr", W, period)).drop("__tr")
+    out = out.withColumn(f"atr_{period}", agg(F.avg, "__tr", W(), period)).drop("__tr")
     if with_pct:
         out = out.withColumn("atr_pct", safe_div(f"atr_{period}", "close") * F.lit(100.0))
     return out
@@ -115,25 +117,25 @@ def with_atr(df: DataFrame, period=14, partial=False, with_pct=False) -> DataFra
 def with_momentum(df: DataFrame, periods=(10, 20), fill_zero=False, prefix="momentum") -> DataFrame:
     cols = {}
     for n in periods:
-        m = pct_change("close", W, n)
+        m = pct_change("close", W(), n)
         cols[f"{prefix}_{n}"] = F.coalesce(m, F.lit(0.0)) if fill_zero else m
     return df.withColumns(cols)
 
 
 def with_returns(df: DataFrame, periods=(1, 5, 20)) -> DataFrame:
-    return df.withColumns({f"return_{n}d": pct_change("close", W, n) for n in periods})
+    return df.withColumns({f"return_{n}d": pct_change("close", W(), n) for n in periods})
 
 
 def with_volatility(df: DataFrame, periods=(20,), partial=False) -> DataFrame:
     """Sample deviation of one-row returns. Full: NULL unless all n returns exist.
     Partial: over the non-null returns in reach, 0 when fewer than two."""
-    out = df.withColumn("__r", pct_change("close", W, 1))
+    out = df.withColumn("__r", pct_change("close", W(), 1))
     cols = {}
     for n in periods:
         if partial:
-            cols[f"volatility_{n}"] = F.coalesce(partial_window(F.stddev_samp, "__r", W, n), F.lit(0.0))
+            cols[f"volatility_{n}"] = F.coalesce(partial_window(F.stddev_samp, "__r", W(), n), F.lit(0.0))
         else:
-            cols[f"volatility_{n}"] = full_window(F.stddev_samp, "__r", W, n)
+            cols[f"volatility_{n}"] = full_window(F.stddev_samp, "__r", W(), n)
     return out.withColumns(cols).drop("__r")
 
 
@@ -142,8 +144,8 @@ def with_volatility(df: DataFrame, periods=(20,), partial=False) -> DataFrame:
 
 def with_bollinger(df: DataFrame, period=20, num_std=2.0) -> DataFrame:
     """Partial-window middle band; the deviation needs a full window."""
-    mid = partial_window(F.avg, "close", W, period)
-    sd = full_window(F.stddev_samp, "close", W, period)
+    mid = partial_window(F.avg, "close", W(), period)
+    sd = full_window(F.stddev_samp, "close", W(), period)
     out = df.withColumns({"bb_middle": mid, "__sd": sd})
     out = out.withColumns(
         {
@@ -160,10 +162,10 @@ def with_bollinger(df: DataFrame, period=20, num_std=2.0) -> DataFrame:
 
 
 def with_stochastic(df: DataFrame, period=14, smooth=3, fill=50.0) -> DataFrame:
-    ll = full_window(F.min, "low", W, period)
-    hh = full_window(F.max, "high", W, period)
+    ll = full_window(F.min, "low", W(), period)
+    hh = full_window(F.max, "high", W(), period)
     out = df.withColumn("__k", F.lit(100.0) * safe_div(F.col("close") - ll, hh - ll))
-    out = out.withColumn("__d", full_window(F.avg, "__k", W, smooth))
+    out = out.withColumn("__d", full_window(F.avg, "__k", W(), smooth))
     return out.withColumns(
         {"stoch_k": F.coalesce("__k", F.lit(fill)), "stoch_d": F.coalesce("__d", F.lit(fill))}
     ).drop("__k", "__d")
@@ -174,10 +176,10 @@ def with_volume_indicators(df: DataFrame, sma_period=20, obv_period=10) -> DataF
     signed = F.coalesce(F.signum(_delta()) * F.col("volume"), F.lit(0.0))
     vs = f"volume_sma_{sma_period}"
     out = df.withColumns(
-        {vs: partial_window(F.avg, "volume", W, sma_period), "obv": F.sum(signed).over(running(W)).cast("double")}
+        {vs: partial_window(F.avg, "volume", W(), sma_period), "obv": F.sum(signed).over(running(W())).cast("double")}
     )
     return out.withColumns(
-        {"volume_ratio": safe_div("volume", vs), "obv_ma": partial_window(F.avg, "obv", W, obv_period)}
+        {"volume_ratio": safe_div("volume", vs), "obv_ma": partial_window(F.avg, "obv", W(), obv_period)}
     )
 
 
@@ -185,7 +187,7 @@ def with_vwap(df: DataFrame) -> DataFrame:
     tp = (F.col("high") + F.col("low") + F.col("close")) / F.lit(3.0)
     return df.withColumn(
         "vwap",
-        safe_div(F.sum(tp * F.col("volume")).over(running(W)), F.sum("volume").over(running(W))),
+        safe_div(F.sum(tp * F.col("volume")).over(running(W())), F.sum("volume").over(running(W()))),
     )
 
 

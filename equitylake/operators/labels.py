@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from equitylake.functions.columns import safe_div, series_window
 
-W = series_window("ticker", "date")
+def W():
+    """Per-ticker rows in date order (built on use: window specs need a live session)."""
+    return series_window("ticker", "date")
 
 CLASSES = ["BUY", "HOLD", "SELL"]
 
@@ -22,7 +24,7 @@ def forward_labels(
     ``is_valid`` false. A ticker with h rows or fewer gives no rows.
     """
     fr = f"forward_return_{horizon}d"
-    ahead = F.lead("close", horizon).over(W)
+    ahead = F.lead("close", horizon).over(W())
     out = bars.select(
         "ticker",
         "date",

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from equitylake.functions.columns import full_window, pct_change, running, series_window
 
-W = series_window("ticker", "date")
+def W():
+    """Per-ticker rows in date order (built on use: window specs need a live session)."""
+    return series_window("ticker", "date")
 
 # Rows a broadcast macro frame may hold; one row per indicator and calendar day
 # over a century is ~37k per indicator, far below this.
@@ -85,9 +87,9 @@ def with_macro_v1(bars: DataFrame, macro: DataFrame) -> DataFrame:
     out = asof_values(bars, macro, {"interest_rate": "INTEREST_RATE", "inflation": "CPI"})
     cols = {}
     for x in ("interest_rate", "inflation"):
-        cols[f"{x}_momentum_1m"] = pct_change(x, W, 21)
-        cols[f"{x}_momentum_3m"] = pct_change(x, W, 63)
-        cols[f"{x}_volatility_20d"] = full_window(F.stddev_samp, x, W, 20)
+        cols[f"{x}_momentum_1m"] = pct_change(x, W(), 21)
+        cols[f"{x}_momentum_3m"] = pct_change(x, W(), 63)
+        cols[f"{x}_volatility_20d"] = full_window(F.stddev_samp, x, W(), 20)
     return out.withColumns(cols)
 
 
@@ -99,8 +101,8 @@ def with_macro_v2(bars: DataFrame, macro: DataFrame, names: dict[str, str] | Non
     out = exact_values(bars, macro, names)
     cols = {}
     for x in ("interest_rate", "inflation"):
-        cols[f"{x}_ma_3"] = full_window(F.avg, x, W, 3)
-        cols[f"{x}_momentum_1m"] = pct_change(x, W, 1)
-        cols[f"{x}_momentum_3m"] = pct_change(x, W, 3)
+        cols[f"{x}_ma_3"] = full_window(F.avg, x, W(), 3)
+        cols[f"{x}_momentum_1m"] = pct_change(x, W(), 1)
+        cols[f"{x}_momentum_3m"] = pct_change(x, W(), 3)
     out = out.withColumns(cols)
-    return out.withColumns({c: F.last(c, ignorenulls=True).over(running(W)) for c in MACRO_V2})
+    return out.withColumns({c: F.last(c, ignorenulls=True).over(running(W())) for c in MACRO_V2})
