@@ -153,7 +153,8 @@ def median_values(df: DataFrame, features: list[str], exact: bool = True, accura
     gives a NULL median.
     """
     clean = sanitized(df, features)
-    long = _long(clean, features)
+    # read three times below: materialise once in the shared checkpoint folder
+    long = _long(clean, features).checkpoint()
     stats = long.groupBy("feature").agg(
         F.count("value").alias("n"), F.count_if(F.col("value").isNull()).alias("filled"),
         F.percentile_approx("value", [0.5 - 2.0 / accuracy, 0.5, 0.5 + 2.0 / accuracy], accuracy).alias("q"),
