@@ -39,12 +39,16 @@ macro AS (
       AND value IS NOT NULL AND NOT isnan(value)) WHERE rn_ = 1)
 """
 
-# Predictions: exact repeats once, then the latest created_at / highest confidence per key.
+# Predictions: exact repeats once, then the latest created_at / highest confidence per key;
+# remaining ties go to the row with the greater values, filled outcomes before missing ones.
 PREDS_CTE = r"""
 preds AS (
   SELECT * FROM (SELECT DISTINCT * FROM prediction_log)
   QUALIFY row_number() OVER (PARTITION BY ticker, prediction_date, model_version
-                             ORDER BY created_at DESC, confidence DESC) = 1)
+                             ORDER BY created_at DESC, confidence DESC, predicted_label DESC,
+                                      predicted_probs_buy DESC, predicted_probs_hold DESC, predicted_probs_sell DESC,
+                                      prediction_horizon_days DESC NULLS LAST, actual_label DESC NULLS LAST,
+                                      actual_return DESC NULLS LAST, is_correct DESC NULLS LAST) = 1)
 """
 
 SMA_SQL = """
