@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,17 @@ ASCII_SPACE = r"[\x20\x09-\x0D]+"
 #: A word: a run of anything else.
 ASCII_WORD = r"[^\x20\x09-\x0D]+"
 
+#: Letters that every Unicode version agrees on.
+LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+#: Byte-level vocabularies write bytes outside these ranges as the characters from 256 on.
+PLAIN_BYTES = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LEVEL = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PLAIN_BYTES)}
+
+
+def byte_level(word: str) -> str:
+    """A word as byte-level vocabularies spell it."""
+    return word if word.isascii() else word.encode("utf-8").decode("latin-1").translate(BYTE_LEVEL)
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared storage and read it back.

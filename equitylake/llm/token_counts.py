@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from equitylake.llm.common import text_or_empty
+from equitylake.llm.common import LATIN_WORD, byte_level, text_or_empty
 
 WORD_END = "</w>"
 #: Pieces a worker remembers beyond the broadcast table before it starts afresh.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 #: str.split() also splits at these four controls, which the tokenizer encodes.
 SPLIT_ONLY_BY_PYTHON = re.compile("[\x1c-\x1f]")
 
@@ -43,7 +43,14 @@ class PieceLengths(dict):
         if len(self) > len(self.frequent) + CACHED_PIECES:
             self.clear()
             self.update(self.frequent)
-        self[piece] = n = len(self.tokenizer.encode(piece, add_special_tokens=False))
+        word = piece.lower()
+        if piece[-1] in ",." and piece[-2:-1].isalpha():  # a mark after a letter is one token more
+            n = self[piece[:-1]] + 1
+        elif LATIN_WORD.fullmatch(word):  # a single word goes straight to the merges
+            n = len(self.tokenizer.model.tokenize(byte_level(word)))
+        else:
+            n = len(self.tokenizer.encode(piece, add_special_tokens=False))
+        self[piece] = n
         return n
 
     def count(self, text: str) -> int:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from equitylake.llm.common import text_or_empty
+from equitylake.llm.common import BYTE_LEVEL, LATIN_WORD, byte_level, text_or_empty
 
 #: Sequences in one Arrow record batch.
 BATCH_SEQUENCES = 256
 #: Pieces a worker remembers before it starts afresh.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 #: A space beside other white space does not start a piece of its own.
 SPACE_RUN = re.compile(r"\s | \s")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -42,16 +43,19 @@ class PieceIds(dict):
 
     def __init__(self, tokenizer_json: str, dtype: str):
         self.tokenizer, self.dtype = Tokenizer.from_str(tokenizer_json), np.dtype(dtype)
+        self.space = chr(BYTE_LEVEL[32])
         self.marks = {mark: self.direct(mark) for mark in ",."}
 
     def direct(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return array(self.dtype.char, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) > CACHED_PIECES:
             self.clear()
         if piece[-1:] in self.marks and piece[-2:-1].isalpha():  # a mark after a letter is encoded on its own
             ids = self[piece[:-1]] + self.marks[piece[-1]]
+        elif LATIN_WORD.fullmatch(piece):  # a single word goes straight to the merges
+            ids = array(self.dtype.char, [t.id for t in self.tokenizer.model.tokenize(self.space + byte_level(piece))]).tobytes()
         else:
             ids = self.direct(" " + piece)
         self[piece] = ids
