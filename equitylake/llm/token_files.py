@@ -30,8 +30,11 @@ BATCH_SEQUENCES = 256
 #: Pieces a worker remembers before it starts afresh.
 CACHED_PIECES = 1_000_000
 #: A space beside other white space does not start a piece of its own.
-SPACE_RUN = re.compile(r"\s | \s")
+SPACE_RUN = re.compile(r" (?:(?<=\s )|(?=\s))")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: Words, runs of ASCII marks and lone line ends are encoded each on its own. Apostrophes
+#: (contractions) and angle brackets (special tokens) are left to the library.
+PARTS = re.compile(rf"{LATIN_WORD.pattern}|[!-&(-/:;=?@\[-`{{-~]+|\n(?!\s)")
 
 
 class PieceIds(dict):
@@ -43,19 +46,29 @@ class PieceIds(dict):
 
     def __init__(self, tokenizer_json: str, dtype: str):
         self.tokenizer, self.dtype = Tokenizer.from_str(tokenizer_json), np.dtype(dtype)
-        self.space = chr(BYTE_LEVEL[32])
-        self.marks = {mark: self.direct(mark) for mark in ",."}
+        self.space, self.parts = chr(BYTE_LEVEL[32]), {}
 
     def direct(self, text: str) -> bytes:
         return array(self.dtype.char, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def part(self, part: str) -> bytes:
+        """Ids of a part that opens no piece; a word goes straight to the merges."""
+        if part not in self.parts:
+            self.parts[part] = self.merged(byte_level(part)) if part[0].isalpha() else self.direct(part)
+        return self.parts[part]
+
+    def merged(self, word: str) -> bytes:
+        return array(self.dtype.char, [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
+
     def __missing__(self, piece: str) -> bytes:
-        if len(self) > CACHED_PIECES:
+        if len(self) + len(self.parts) > CACHED_PIECES:
             self.clear()
-        if piece[-1:] in self.marks and piece[-2:-1].isalpha():  # a mark after a letter is encoded on its own
-            ids = self[piece[:-1]] + self.marks[piece[-1]]
-        elif LATIN_WORD.fullmatch(piece):  # a single word goes straight to the merges
-            ids = array(self.dtype.char, [t.id for t in self.tokenizer.model.tokenize(self.space + byte_level(piece))]).tobytes()
+            self.parts.clear()
+        first, *rest = parts = PARTS.findall(piece) or [""]
+        if first == piece and first[:1].isalpha():
+            ids = self.merged(self.space + byte_level(piece))
+        elif first[:1].isalpha() and "".join(parts) == piece:
+            ids = self[first] + b"".join(map(self.part, rest))
         else:
             ids = self.direct(" " + piece)
         self[piece] = ids
