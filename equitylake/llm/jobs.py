@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equitylake.llm.common import read_table, tokenizer_file
+from equitylake.llm.decontamination import benchmark_matches
 from equitylake.llm.exact_dedup import exact_duplicates
+from equitylake.llm.language_id import identify_languages, learn_languages
 from equitylake.llm.simhash import near_duplicates
+from equitylake.llm.source_mixing import plan_mix
 from equitylake.llm.token_counts import count_tokens
 from equitylake.llm.token_files import read_token_files, write_token_files
 from equitylake.session import new_run_dir
@@ -36,3 +39,29 @@ def exact_copies(spark: SparkSession, base: str) -> DataFrame:
     """For every document, the copy that stays and the SHA-256 of its normalised text."""
     found = exact_duplicates(read_table(spark, base, "documents"), digest_all=True)
     return found.withColumnRenamed("digest", "text_sha256").select("doc_id", "keep_id", "group_size", "kept", F.col("text_sha256"))
+
+
+def _remainder(n: int) -> Column:
+    """Deals documents into ``n`` fixed parts by their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, base, "documents").withColumn("held_out", F.coalesce(_remainder(4) == 2, F.lit(False)))
+    model = learn_languages(docs.filter("NOT held_out"))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Words the training mix takes from every document, sources weighing 3, 1 and 2 in turn."""
+    planned = plan_mix(read_table(spark, base, "documents").select("doc_id", "text", "source"))
+    return planned.select(
+        "doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
+        F.col("mix_target").alias("target"), F.col("mix_taken").alias("taken"), F.col("mix_draws.shard").alias("shards"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and where it stands."""
+    return benchmark_matches(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
