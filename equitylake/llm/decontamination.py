@@ -2,7 +2,7 @@
 
 Words are runs of letters and digits, lower-cased; shingles are five words, or a whole item that
 is shorter. A window is as long as an item. It is fingerprinted when enough of its shingles are
-some item's for the required similarity to be possible at all. A multi-index of the items'
+in items of its size for the required similarity to be possible at all. A multi-index of the items'
 fingerprints finds every item within the radius: of eight byte blocks, one must lie within an
 eighth of it. The weighted-shingle similarity of window and item decides.
 """
@@ -46,6 +46,11 @@ def _shingles(codes: np.ndarray, width: int) -> np.ndarray:
     return total * MULTIPLIERS[0] ^ total >> np.uint64(32)
 
 
+def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which hashes are in ``known``, which is sorted and not empty."""
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+
+
 def _bits(hashes: np.ndarray) -> np.ndarray:
     return np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
 
@@ -64,13 +69,12 @@ class ItemIndex:
                 by_size.setdefault(len(words), []).append((item_id, _shingles(codes, min(SHINGLE_WORDS, len(words)))))
         for size, own in by_size.items():
             prints = np.array([np.packbits(2 * _bits(s).sum(0, dtype=int) > len(s), bitorder="little") for _, s in own])
-            self.sizes[size] = own, prints, [near[:, prints[:, block]] for block in range(8)]
-        widths = {min(SHINGLE_WORDS, size) for size in by_size}
-        self.known = {w: np.unique(np.concatenate([s for size, (own, *_) in self.sizes.items() if min(SHINGLE_WORDS, size) == w for _, s in own])) for w in widths}
+            self.sizes[size] = own, prints, [near[:, prints[:, block]] for block in range(8)], np.unique(np.concatenate([x for _, x in own]))
+        self.known = {w: np.unique(np.concatenate([k for size, (*_, k) in self.sizes.items() if min(SHINGLE_WORDS, size) == w])) for w in {min(SHINGLE_WORDS, size) for size in by_size}}
 
     def candidates(self, size: int, window: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Items of this size whose fingerprint lies within the radius of the window's."""
-        own, prints, tables = self.sizes[size]
+        own, prints, tables, _ = self.sizes[size]
         maybe = np.logical_or.reduce([table[window[block]] for block, table in enumerate(tables)])
         for i in np.flatnonzero(maybe):
             if BITS_SET[prints[i] ^ window].sum() <= self.radius:
@@ -81,28 +85,21 @@ class ItemIndex:
         words = words_of(text)
         codes, best = np.fromiter(map(self.codes.get, words, repeat(0)), np.uint64, len(words)), {}
         for width, known in self.known.items():
-            shingles = np.zeros(0, np.uint64)
-            inside = np.convolve(codes > 0, np.ones(width, int), "valid") == width if len(codes) >= width else np.zeros(0, bool)
-            at = np.flatnonzero(inside)
-            if not len(at):
-                continue
             shingles = _shingles(codes, width)
-            hits = np.zeros(len(shingles) + 1, np.int64)
-            hits[at + 1] = known[np.minimum(np.searchsorted(known, shingles[at]), len(known) - 1)] == shingles[at]
-            if not hits.any():
-                continue
-            hits, sums = np.cumsum(hits), None
-            for size in self.sizes:
+            hits = np.flatnonzero(_among(shingles, known))
+            for size in self.sizes if len(hits) else ():
                 n = size - width + 1
                 if min(SHINGLE_WORDS, size) != width or n > len(shingles):
                     continue
-                starts = np.flatnonzero(hits[n:] - hits[:-n] >= similarity * n)
-                for start in starts.tolist():
+                own_hits = hits[_among(shingles[hits], self.sizes[size][-1])]
+                if len(own_hits) < similarity * n:
+                    continue
+                count = np.cumsum(np.bincount(own_hits + 1, minlength=len(shingles) + 1))
+                for start in np.flatnonzero(count[n:] - count[:-n] >= similarity * n).tolist():
                     own = shingles[start : start + n]
                     window = np.packbits(2 * _bits(own).sum(0, dtype=int) > n, bitorder="little")
                     for item_id, item in self.candidates(size, window):
-                        a, b = Counter(own.tolist()), Counter(item.tolist())
-                        common = (a & b).total()
+                        common = (Counter(own.tolist()) & Counter(item.tolist())).total()
                         value = common / (2 * n - common)
                         if value >= similarity and value > best.get(item_id, (0, 0, 0.0))[2]:
                             best[item_id] = start, size, value
