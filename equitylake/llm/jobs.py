@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from equitylake.llm.common import read_table, tokenizer_file
 from equitylake.llm.decontamination import benchmark_matches
 from equitylake.llm.exact_dedup import exact_duplicates
+from equitylake.llm.html_text import extract_text
+from equitylake.llm.labelled_words import labelled_lines
 from equitylake.llm.language_id import identify_languages, learn_languages
+from equitylake.llm.personal_data import find_personal_data, train_tagger
+from equitylake.llm.quality_model import learn_quality, score_quality
 from equitylake.llm.simhash import near_duplicates
 from equitylake.llm.source_mixing import plan_mix
 from equitylake.llm.token_counts import count_tokens
@@ -65,3 +69,21 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and where it stands."""
     return benchmark_matches(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, base, "documents").withColumn("held_out", F.coalesce(_remainder(5) == 0, F.lit(False)))
+    model = learn_quality(docs, read_table(spark, base, "labels").filter(_remainder(5) != 0), "quality")
+    return score_quality(docs, model, threshold=0.3).select("doc_id", "held_out", "score", "predicted")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Visible text of every web page."""
+    return extract_text(read_table(spark, base, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data and secrets in every document."""
+    found = find_personal_data(read_table(spark, base, "documents"), train_tagger(labelled_lines()))
+    return found.withColumnRenamed("pattern_sha256", "base_sha256")
