@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from equitylake.session import new_run_dir
 
@@ -27,6 +28,14 @@ def byte_level(word: str) -> str:
     return word if word.isascii() else word.encode("utf-8").decode("latin-1").translate(BYTE_LEVEL)
 
 
+def load_tokenizer(tokenizer_json: str) -> Tokenizer:
+    """A tokenizer for callers that remember results themselves: its own cache, which costs
+    more than the merges of a new word, is off."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.model._resize_cache(0)
+    return tokenizer
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared storage and read it back.
 

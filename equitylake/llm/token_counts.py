@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from equitylake.llm.common import LATIN_WORD, byte_level, text_or_empty
+from equitylake.llm.common import LATIN_WORD, byte_level, load_tokenizer, text_or_empty
 
 WORD_END = "</w>"
 #: Pieces a worker remembers beyond the broadcast table before it starts afresh.
@@ -35,7 +35,7 @@ class PieceLengths(dict):
     """Token count by white-space separated piece; unknown pieces are encoded on first use."""
 
     def __init__(self, tokenizer_json: str, frequent: tuple[str, bytes]):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer = load_tokenizer(tokenizer_json)
         self.frequent = dict(zip(frequent[0].split(" "), frequent[1], strict=True)) if frequent[0] else {}
         super().__init__(self.frequent)
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from equitylake.llm.common import BYTE_LEVEL, LATIN_WORD, byte_level, text_or_empty
+from equitylake.llm.common import BYTE_LEVEL, LATIN_WORD, byte_level, load_tokenizer, text_or_empty
 
 #: Sequences in one Arrow record batch.
 BATCH_SEQUENCES = 256
@@ -45,7 +45,7 @@ class PieceIds(dict):
     """
 
     def __init__(self, tokenizer_json: str, dtype: str):
-        self.tokenizer, self.dtype = Tokenizer.from_str(tokenizer_json), np.dtype(dtype)
+        self.tokenizer, self.dtype = load_tokenizer(tokenizer_json), np.dtype(dtype)
         self.space, self.parts = chr(BYTE_LEVEL[32]), {}
 
     def direct(self, text: str) -> bytes:
