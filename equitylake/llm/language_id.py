@@ -25,7 +25,7 @@ from equitylake.llm.common import text_or_empty
 UNDETERMINED = "und"
 #: Characters a lane reads, and characters coded at once.
 LANE = 256
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
 #: Character classes: the padding, the gap, any rarer letter, then the frequent letters.
 PAD, GAP, RARE, N_CLASSES = 0, 1, 2, 64
 #: Counts, in the high bits of a transition, the phrases it ends.
@@ -162,5 +162,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
                 held, size = [], 0
         return pd.DataFrame(out + list(_predict(held, shared.value)), columns=["lang", "score"])
 
-    found = docs.withColumn("lang_pred", predict(text_or_empty(text_col)))
+    # Marked nondeterministic so that a filter on the result doesn't run the parsing twice.
+    found = docs.withColumn("lang_pred", predict.asNondeterministic()(text_or_empty(text_col)))
     return found.withColumn("score", F.col("lang_pred.score")).withColumn("lang_pred", F.col("lang_pred.lang"))
