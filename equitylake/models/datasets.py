@@ -150,13 +150,14 @@ def median_values(df: DataFrame, features: list[str], exact: bool = True, accura
     Exact mode brackets the middle with an approximate quantile (rank error about
     n/accuracy), counts values below the bracket and selects the one or two middle
     values inside it, so no task ever holds a whole column. An all-NULL feature
-    gives a NULL median.
+    gives a NULL median and fills nothing.
     """
     clean = sanitized(df, features)
     # read three times below: materialise once in the shared checkpoint folder
     long = _long(clean, features).checkpoint()
     stats = long.groupBy("feature").agg(
-        F.count("value").alias("n"), F.count_if(F.col("value").isNull()).alias("filled"),
+        F.count("value").alias("n"),
+        F.when(F.count("value") > 0, F.count_if(F.col("value").isNull())).otherwise(0).alias("filled"),
         F.percentile_approx("value", [0.5 - 2.0 / accuracy, 0.5, 0.5 + 2.0 / accuracy], accuracy).alias("q"),
         F.min("value").alias("lo_all"), F.max("value").alias("hi_all"),
     )
@@ -233,14 +234,15 @@ def anova_f(df: DataFrame, features: list[str], label: str = "label") -> DataFra
     for i, c in enumerate(features):
         ssb = F.sum(F.col("__n") * F.pow(F.col(f"m_{i}") - F.col(f"gm_{i}"), 2))
         ssw = F.sum((F.col("__n") - 1) * F.col(f"v_{i}"))
-        f = safe_div(ssb / (F.first("G") - 1), ssw / (F.first("N") - F.first("G")))
+        f = safe_div(safe_div(ssb, F.first("G") - 1), safe_div(ssw, F.first("N") - F.first("G")))
         ss.append(F.struct(F.lit(c).alias("feature"), finite(f).alias("f_statistic"), F.lit(i).alias("position")))
     return joined.agg(F.array(*ss).alias("a")).select(F.explode("a").alias("r")).select("r.*")
 
 
 def select_top_features(df: DataFrame, features: list[str], k: int = 20) -> DataFrame:
-    """The k features with the largest F (undefined lowest, ties to the earlier column)."""
+    """The k features with the largest F (undefined lowest, ties to the earlier column), in
+    column order."""
     f = anova_f(df, features)
     w = Window.orderBy(F.desc_nulls_last("f_statistic"), "position")
-    return f.withColumn("__rk", F.row_number().over(w)).where(F.col("__rk") <= k).drop("__rk")
+    return f.withColumn("__rk", F.row_number().over(w)).where(F.col("__rk") <= k).drop("__rk").orderBy("position")
 

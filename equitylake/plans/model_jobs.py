@@ -11,6 +11,8 @@ import itertools
 import os
 import random
 import threading
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -127,16 +129,30 @@ def train_boosted_classifier(spark: SparkSession, base: str, cut: str = CUT) ->
     return out
 
 
+def _refit(model: cl.FittedModel, rows: DataFrame) -> cl.FittedModel:
+    """A fresh model of the same type and settings on other rows, filled with the same medians."""
+    if model.kind == "boosted":
+        return cl.fit_boosted(rows, model.features, model.medians, cl.BoostedSettings(**model.settings))
+    return cl.fit_forest(rows, model.features, model.medians, cl.ForestSettings(**model.settings))
+
+
+def _fold_accuracies(parts: list[tuple[DataFrame, DataFrame]], fit: Callable[[DataFrame], cl.FittedModel]) -> list[float]:
+    """Test accuracy of each (train, test) pair; the fits are independent and run side by side."""
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        return list(pool.map(lambda part: _accuracy(_scored_rows(fit(part[0]), part[1])), parts))
+
+
+def _fold_metrics(accuracies: list[float]) -> dict:
+    mean = sum(accuracies) / len(accuracies)
+    return {"cv_folds": accuracies, "cv_mean": mean, "cv_std": (sum((a - mean) ** 2 for a in accuracies) / len(accuracies)) ** 0.5}
+
+
 def _save_with_metrics(spark, model, train, test_scored, stratified_cv=False) -> str:
     metrics = {"train_accuracy": _accuracy(_scored_rows(model, train)), "test_accuracy": _accuracy(test_scored)}
     if stratified_cv:
         folds = ds.stratified_folds(train, 5, 42).cache()
-        accs = []
-        for i in range(5):
-            m = _fit(model.kind, folds.where(F.col("fold") != i), model.features, cl.BoostedSettings(**model.settings) if model.kind == "boosted" else None)
-            accs.append(_accuracy(_scored_rows(m, folds.where(F.col("fold") == i))))
-        mean = sum(accs) / len(accs)
-        metrics.update({"cv_folds": accs, "cv_mean": mean, "cv_std": (sum((a - mean) ** 2 for a in accs) / len(accs)) ** 0.5})
+        parts = [(folds.where(F.col("fold") != i), folds.where(F.col("fold") == i)) for i in range(5)]
+        metrics |= _fold_metrics(_fold_accuracies(parts, lambda rows: _refit(model, rows)))
         folds.unpersist()
     cm = confusion_counts(test_scored, None, "label", "predicted_label")
     report = classification_report_from_counts(cm, None, "label", "predicted_label")
@@ -176,28 +192,40 @@ def model_save_load(spark: SparkSession, base: str, cut: str = CUT) -> DataFrame
     store = model_store(spark)
     name = bd.save_bundle(spark, model, store)
     loaded, _ = bd.load_bundle(spark, store, name)
-    a = model.probabilities(test).select("ticker", "date", F.col("predicted_label"), F.greatest(*cl.PROBS).alias("confidence"), "statement_date")
-    b = loaded.probabilities(test).select("ticker", "date", F.col("predicted_label").alias("reloaded_label"), F.greatest(*cl.PROBS).alias("reloaded_confidence"), "statement_date")
-    return a.join(b, ["ticker", "date", "statement_date"]).select(
-        F.lit(name).alias("model_version"), "ticker", "date", "predicted_label", "confidence", "reloaded_label", "reloaded_confidence"
+    once = model.probabilities(test).select(
+        "ticker", "date", *model.features, F.col("predicted_label").alias("first_label"), F.greatest(*cl.PROBS).alias("confidence")
+    )
+    return loaded.probabilities(once).select(
+        F.lit(name).alias("model_version"), "ticker", "date", F.col("first_label").alias("predicted_label"), "confidence",
+        F.col("predicted_label").alias("reloaded_label"), F.greatest(*cl.PROBS).alias("reloaded_confidence"),
     )
 
 
 def cross_validate(spark: SparkSession, base: str, kind: str = "boosted", k: int = 5) -> DataFrame:
     """Per expanding time fold: rows and accuracy of a fresh model; medians of the whole
-    train split fill the features."""
+    train split fill the features. A model refitted on all train rows is saved with the folds'
+    mean accuracy and deviation and its own train accuracy."""
     data = _v2(spark, base).where("split = 'train'").cache()
     features = ds.feature_columns(data)
     medians = ds.collect_medians(ds.median_values(data, features))
     folds = ds.time_series_folds(data, k).cache()
-    rows = []
-    for i in range(k):
-        tr, te = folds.where((F.col("fold") == i) & (F.col("role") == "train")), folds.where((F.col("fold") == i) & (F.col("role") == "test"))
-        m = cl.fit_forest(tr, features, medians) if kind == "random_forest" else cl.fit_boosted(
-            tr, features, medians, cl.gradient_boosting_settings() if kind == "gradient_boosting" else None
-        )
-        rows.append((i, tr.count(), te.count(), _accuracy(_scored_rows(m, te))))
+    sizes = {(r["fold"], r["role"]): r["count"] for r in folds.groupBy("fold", "role").count().collect()}
+    parts = [tuple(folds.where((F.col("fold") == i) & (F.col("role") == role)) for role in ("train", "test")) for i in range(k)]
+
+    def fit(rows: DataFrame) -> cl.FittedModel:
+        if kind == "random_forest":
+            return cl.fit_forest(rows, features, medians)
+        return cl.fit_boosted(rows, features, medians, cl.gradient_boosting_settings() if kind == "gradient_boosting" else None)
+
+    with ThreadPoolExecutor(max_workers=1) as beside:
+        refit = beside.submit(fit, data)
+        accuracies = _fold_accuracies(parts, fit)
+        model = refit.result()
+    metrics = _fold_metrics(accuracies) | {"train_accuracy": _accuracy(_scored_rows(model, data))}
+    bd.save_bundle(spark, model, model_store(spark), metrics=metrics)
     folds.unpersist()
+    data.unpersist()
+    rows = [(i, sizes.get((i, "train"), 0), sizes.get((i, "test"), 0), a) for i, a in enumerate(accuracies)]
     return spark.createDataFrame(rows, "fold int, train_rows bigint, test_rows bigint, accuracy double")
 
 

@@ -207,7 +207,7 @@ def parameterised_query(spark: SparkSession, base: str, sql: str = DEFAULT_SQL,
     """Caller-supplied SQL with bound parameters over the warehouse inputs, referenced
     as ``{bars}``, ``{macro}``, ``{statements}``, ``{predictions}``, ``{companies}``
     and ``{valuation}``; values go in ``args``, never into the text."""
-    args = args or {"start": "2010-01-01", "end": "2030-01-01"}
+    args = args or {"start": "1900-01-01", "end": "2100-01-01"}
     frames = {
         "bars": inputs.bars(spark, base),
         "macro": inputs.macro(spark, base),

@@ -65,11 +65,11 @@ def clean_bars(feed: DataFrame) -> DataFrame:
     return first_landed_bars(good)
 
 
-def clean_macro(obs: DataFrame, start=None, end=None) -> DataFrame:
-    """Long (date, indicator, value) rows: mapped series only, UTC date, no null or NaN
-    value, the earliest published vintage per (date, indicator), then the smaller value."""
+def macro_vintages(obs: DataFrame) -> DataFrame:
+    """Every published value of a mapped series: UTC date, indicator, value (not null or NaN)
+    and received_at."""
     mapping = F.create_map(*[F.lit(x) for kv in MACRO_SERIES.items() for x in kv])
-    rows = (
+    return (
         obs.where(F.col("series_id").isin(list(MACRO_SERIES)))
         .where(F.col("value").isNotNull() & ~F.isnan("value"))
         .select(
@@ -79,6 +79,12 @@ def clean_macro(obs: DataFrame, start=None, end=None) -> DataFrame:
             "received_at",
         )
     )
+
+
+def clean_macro(obs: DataFrame, start=None, end=None) -> DataFrame:
+    """Long (date, indicator, value) rows: the earliest published vintage per (date,
+    indicator), then the smaller value."""
+    rows = macro_vintages(obs)
     if start is not None:
         rows = rows.where(F.col("date") >= F.lit(start).cast("date"))
     if end is not None:

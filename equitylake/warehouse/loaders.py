@@ -73,10 +73,10 @@ class Warehouse:
         return self.table("fact_predictions", schemas.FACT_PREDICTIONS, ["ticker", "prediction_date", "model_version"])
 
     def quarantine(self, name: str, df: DataFrame) -> int:
-        """Append rejected rows to ``<name>__rejected`` and return how many."""
-        rows, obs = counted(df)
-        rows.write.mode("append").parquet(self.path(f"{name}__rejected"))
-        return int(obs.get.get("n", 0))
+        """Add rejected rows that ``<name>__rejected`` doesn't hold yet and return how many.
+        A row is known by a hash of all its columns, so a repeated load adds nothing."""
+        rows = df.withColumn("row_hash", F.xxhash64(*df.columns)).dropDuplicates(["row_hash"])
+        return self.table(f"{name}__rejected", rows.schema, ["row_hash"]).append_new(rows)
 
 
 def load_raw_bars(wh: Warehouse, feed: DataFrame) -> LoadReport:
