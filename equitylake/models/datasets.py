@@ -3,7 +3,7 @@
 Everything here is distributed: positions for time folds come from per-date
 counts and offsets (no single-partition sort), stratified folds rank rows inside
 (label, hash bucket) groups, and medians are exact but found by bracketing the
-middle with an approximate quantile, then selecting inside the small bracket.
+middle with approximate quantiles, then counting values inside the small bracket.
 """
 
 from __future__ import annotations
@@ -87,14 +87,17 @@ def encode_labels(df: DataFrame) -> DataFrame:
 
 
 def positions(df: DataFrame, order: list[str] = ("date", "ticker")) -> DataFrame:
-    """Global 0-based position by (date, ticker) without a single-partition sort: per
-    date counts (one row per date), running offsets over that small frame, and
-    rank within the date."""
+    """``__pos``, the 0-based position by (date, ticker), and ``__rows``, the number of rows, without a
+    single-partition sort: per date counts (one row per date), running offsets over that small frame,
+    and rank within the date."""
     date_col, tie = order[0], order[1]
     per_date = df.groupBy(date_col).agg(F.count(F.lit(1)).alias("__n"))
+    by_date = Window.orderBy(date_col)
     offsets = per_date.select(
-        date_col, (F.sum("__n").over(Window.orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1))).alias("__off")
-    ).fillna(0, subset=["__off"])
+        date_col,
+        (F.sum("__n").over(by_date) - F.col("__n")).alias("__off"),
+        F.sum("__n").over(by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("__rows"),
+    )
     within = F.row_number().over(Window.partitionBy(date_col).orderBy(tie)) - 1
     return df.join(offsets, date_col).withColumn("__pos", (F.col("__off") + within).cast("long")).drop("__off")
 
@@ -103,21 +106,15 @@ def time_series_folds(train: DataFrame, k: int = 5) -> DataFrame:
     """Expanding folds: with ``m = n div (k+1)``, fold i tests positions
     ``n-(k-i)m .. n-(k-i-1)m-1`` and trains on every lower position. One row per
     (fold, row in that fold) with role 'train' or 'test'; keeps all columns."""
-    pos = positions(train)
-    n = pos.count()
-    m = n // (k + 1)
-    folds = []
-    for i in range(k):
-        start = n - (k - i) * m
-        end = n - (k - i - 1) * m
-        part = pos.where(F.col("__pos") < end).withColumns(
-            {"fold": F.lit(i), "role": F.when(F.col("__pos") >= start, F.lit("test")).otherwise(F.lit("train"))}
-        )
-        folds.append(part)
-    out = folds[0]
-    for f in folds[1:]:
-        out = out.unionByName(f)
-    return out
+    block = F.floor(F.col("__rows") / (k + 1))
+    test_start = F.col("__rows") - (k - F.col("fold")) * block
+    return (
+        positions(train)
+        .withColumn("fold", F.explode(F.array(*[F.lit(i) for i in range(k)])))
+        .where(F.col("__pos") < test_start + block)
+        .withColumn("role", F.when(F.col("__pos") >= test_start, "test").otherwise("train"))
+        .drop("__rows")
+    )
 
 
 def stratified_folds(df: DataFrame, k: int = 5, seed: int = 42, buckets: int = 64) -> DataFrame:
@@ -137,63 +134,50 @@ def stratified_folds(df: DataFrame, k: int = 5, seed: int = 42, buckets: int = 6
     return ranked.withColumn("fold", (F.col("__r") % F.lit(k)).cast("int")).drop("__h", "__b", "__off", "__r")
 
 
-# ---------------------------------------------------------------- medians
+def stratified_roles(df: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
+    """Every row once per stratified fold: role 'test' in its own fold and 'train' in the others."""
+    dealt = stratified_folds(df, k, seed).withColumnRenamed("fold", "__own")
+    in_each = dealt.withColumn("fold", F.explode(F.array(*[F.lit(i) for i in range(k)])))
+    return in_each.withColumn("role", F.when(F.col("fold") == F.col("__own"), "test").otherwise("train")).drop("__own")
 
 
-def _long(df: DataFrame, features: list[str]) -> DataFrame:
-    return df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in features])).alias("kv")).select("kv.*")
+# ---------------------------------------------------------------- medians
 
 
 def median_values(df: DataFrame, features: list[str], exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Median of every feature: ``(feature, median, filled)`` with filled the NULL count.
 
-    Exact mode brackets the middle with an approximate quantile (rank error about
-    n/accuracy), counts values below the bracket and selects the one or two middle
-    values inside it, so no task ever holds a whole column. An all-NULL feature
-    gives a NULL median and fills nothing.
+    One aggregate finds approximate quantiles of all features (rank error n/accuracy). Exact mode
+    then brackets the middle with them and counts the distinct values inside the bracket; the middle
+    follows from the running counts, however often a value repeats. An all-NULL feature gives a NULL
+    median and fills nothing.
     """
-    clean = sanitized(df, features)
-    # read three times below: materialise once in the shared checkpoint folder
-    long = _long(clean, features).checkpoint()
-    stats = long.groupBy("feature").agg(
-        F.count("value").alias("n"),
-        F.when(F.count("value") > 0, F.count_if(F.col("value").isNull())).otherwise(0).alias("filled"),
-        F.percentile_approx("value", [0.5 - 2.0 / accuracy, 0.5, 0.5 + 2.0 / accuracy], accuracy).alias("q"),
-        F.min("value").alias("lo_all"), F.max("value").alias("hi_all"),
-    )
-    if not exact:
-        return stats.select("feature", F.col("q")[1].alias("median"), F.col("filled").cast("bigint"))
-    # 0-based ranks of the middle values
-    stats = stats.withColumns({"k1": F.floor((F.col("n") - 1) / 2), "k2": F.ceil((F.col("n") - 1) / 2)})
-    bracket = stats.select("feature", "n", "filled", "k1", "k2", F.col("q")[0].alias("lo"), F.col("q")[2].alias("hi"))
-    vals = long.where(F.col("value").isNotNull()).join(F.broadcast(bracket), "feature")
-    counts = vals.groupBy("feature").agg(
-        F.count_if(F.col("value") < F.col("lo")).alias("below"),
-        F.count_if((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))).alias("inside"),
-    )
-    b2 = bracket.join(counts, "feature", "left").withColumn(
-        "ok", (F.col("below") <= F.col("k1")) & (F.col("below") + F.col("inside") > F.col("k2"))
-    )
-    # where the bracket misses the middle (it should not), fall back to the full range
-    b2 = b2.withColumns(
-        {
-            "lo": F.when(F.col("ok"), F.col("lo")),
-            "hi": F.when(F.col("ok"), F.col("hi")),
-            "below": F.when(F.col("ok"), F.col("below")).otherwise(F.lit(0)),
-        }
-    )
-    inside = vals.drop("lo", "hi", "n", "filled", "k1", "k2").join(F.broadcast(b2.select("feature", "lo", "hi", "below", "k1", "k2")), "feature").where(
-        F.col("lo").isNull() | ((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-    )
-    ranked = inside.withColumn(
-        "__r", F.col("below") + F.row_number().over(Window.partitionBy("feature").orderBy("value")) - 1
-    ).where((F.col("__r") == F.col("k1")) | (F.col("__r") == F.col("k2")))
-    mid = ranked.groupBy("feature").agg(
-        (F.sum(F.when(F.col("__r") == F.col("k1"), F.col("value"))) / 2.0 + F.sum(F.when(F.col("__r") == F.col("k2"), F.col("value"))) / 2.0).alias("median")
-    )
-    return stats.select("feature", F.col("filled").cast("bigint").alias("filled")).join(mid, "feature", "left").select(
-        "feature", "median", "filled"
-    )
+    clean = df.select(*[finite(F.col(c).cast("double")).alias(f"v{i}") for i, c in enumerate(features)]).persist()
+    around = [0.5 - 2.0 / accuracy, 0.5, 0.5 + 2.0 / accuracy]
+    stats = clean.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count(f"v{i}").alias(f"n{i}") for i in range(len(features))],
+        *[F.percentile_approx(f"v{i}", around, accuracy).alias(f"q{i}") for i in range(len(features))],
+    ).first()
+    known = [i for i in range(len(features)) if stats[f"n{i}"]]
+    medians = {i: stats[f"q{i}"][1] for i in known}
+    if exact and known:
+        below = clean.agg(*[F.count_if(F.col(f"v{i}") < stats[f"q{i}"][0]).alias(f"b{i}") for i in known]).first()
+        bracketed = [
+            F.when(F.col(f"v{i}").between(stats[f"q{i}"][0], stats[f"q{i}"][2]), F.struct(F.lit(i).alias("i"), F.col(f"v{i}").alias("value")))
+            for i in known
+        ]
+        counted = clean.select(F.explode(F.array_compact(F.array(*bracketed))).alias("r")).groupBy("r.i", "r.value").count()
+        start = F.array(*[F.lit(below[f"b{i}"] if i in known else 0) for i in range(len(features))])
+        total = F.array(*[F.lit(stats[f"n{i}"]) for i in range(len(features))])
+        up_to = start[F.col("i")] + F.sum("count").over(Window.partitionBy("i").orderBy("value"))
+        middle = [F.floor((total[F.col("i")] + shift) / 2) for shift in (1, 2)]
+        holds = [(F.col("up_to") >= m) & (F.col("up_to") - F.col("count") < m) for m in middle]
+        found = counted.withColumn("up_to", up_to).where(holds[0] | holds[1]).groupBy("i").agg((F.min("value") / 2 + F.max("value") / 2).alias("m"))
+        medians = {r["i"]: r["m"] for r in found.collect()}
+    clean.unpersist()
+    rows = [(c, medians.get(i), stats["rows"] - stats[f"n{i}"] if i in medians else 0) for i, c in enumerate(features)]
+    return df.sparkSession.createDataFrame(rows, "feature string, median double, filled bigint")
 
 
 def collect_medians(medians: DataFrame) -> dict[str, float | None]:

@@ -7,29 +7,31 @@ sequence of scoring jobs does not refit it.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
+import logging
 import os
 import random
-import threading
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from equitylake.models import boosting as bt
 from equitylake.models import bundle as bd
 from equitylake.models import classifiers as cl
 from equitylake.models import datasets as ds
-from equitylake.operators.features import FEATURES_V1, feature_matrix as _feature_matrix
+from equitylake.operators.features import FEATURES_V1, feature_matrix as _feature_matrix, technical_with_macro_v2
 from equitylake.operators.predictions import classification_report_from_counts, confusion_counts
 from equitylake.plans import inputs
 from equitylake.session import new_run_dir, shared_dir
 from equitylake.sources.schemas import FACT_PREDICTIONS
 from equitylake.warehouse.tables import ParquetTable
 
+log = logging.getLogger(__name__)
+
 CUT = "2024-01-01"
 _fitted: dict = {}
-_lock = threading.Lock()
 
 
 def _v1(spark, base, cut=CUT) -> DataFrame:
@@ -45,8 +47,9 @@ def _accuracy(scored: DataFrame) -> float:
     return float(r["a"]) if r["a"] is not None else 0.0
 
 
-def model_store(spark: SparkSession) -> str:
-    return os.path.join(shared_dir(spark), "model_store")
+def model_store(spark: SparkSession, base: str, generation: str = "v1") -> str:
+    """Folder of the bundles trained on one input folder with one generation of features."""
+    return os.path.join(shared_dir(spark), "model_store", generation, hashlib.sha256(base.encode()).hexdigest()[:12])
 
 
 # ---------------------------------------------------------------- data sets and preparation
@@ -92,105 +95,95 @@ def select_top_features(spark: SparkSession, base: str, k: int = 20) -> DataFram
 # ---------------------------------------------------------------- fitting
 
 
-def _fit(kind: str, train: DataFrame, features: list[str], settings=None) -> cl.FittedModel:
-    medians = ds.collect_medians(ds.median_values(train, features))
-    if kind == "random_forest":
-        return cl.fit_forest(train, features, medians, settings)
-    if kind == "gradient_boosting":
-        return cl.fit_boosted(train, features, medians, settings or cl.gradient_boosting_settings())
-    return cl.fit_boosted(train, features, medians, settings)
+def _train_test(spark: SparkSession, base: str, generation: str, cut: str = CUT) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Train rows, test rows and feature names."""
+    data = _v1(spark, base, cut) if generation == "v1" else _v2(spark, base, cut)
+    return data.where("split = 'train'"), data.where("split = 'test'"), FEATURES_V1 if generation == "v1" else ds.feature_columns(data)
 
 
-def _fitted_for(spark, base, generation: str, kind: str, cut=CUT, settings=None) -> tuple[cl.FittedModel, DataFrame, DataFrame]:
-    """(model, train rows, test rows); the model is fitted once per application."""
-    data = (_v1(spark, base, cut) if generation == "v1" else _v2(spark, base, cut)).cache()
-    train, test = data.where("split = 'train'"), data.where("split = 'test'")
-    features = FEATURES_V1 if generation == "v1" else ds.feature_columns(data)
-    key = (id(spark), base, generation, kind, cut, repr(settings))
-    with _lock:
-        model = _fitted.get(key)
-    if model is None:
-        model = _fit(kind, train, features, settings)
-        with _lock:
-            _fitted[key] = model
-    return model, train, test
+def _fitted_model(spark: SparkSession, base: str, generation: str, kind: str, cut: str = CUT) -> tuple[cl.FittedModel, DataFrame]:
+    """(model, test rows); the model is fitted once per application."""
+    train, test, features = _train_test(spark, base, generation, cut)
+    key = (spark.sparkContext.applicationId, base, generation, kind, cut)
+    if key not in _fitted:
+        train = train.persist()
+        medians = ds.collect_medians(ds.median_values(train, features))
+        _fitted[key] = cl.fit_each(kind, train.withColumn("fold", F.lit(0)), 1, features, medians)[0]
+        train.unpersist()
+    return _fitted[key], test
 
 
-def _scored_rows(model: cl.FittedModel, rows: DataFrame) -> DataFrame:
-    return cl.scored(model, rows)
+def _fit_with_folds(kind: str, train: DataFrame, features: list[str], folds: DataFrame, k: int, settings=None) -> tuple[cl.FittedModel, dict]:
+    """The model of all train rows, and its metrics: accuracy on them and on each of the ``k`` folds.
+
+    ``folds`` holds a row for each fold it belongs to, with its role there. The folds' models and the
+    final one are independent and fitted side by side; medians of all train rows fill the features."""
+    medians = ds.collect_medians(ds.median_values(train, features))
+    columns = ["fold", "ticker", "date", "label", *features]
+    sets = folds.where("role = 'train'").select(*columns).unionByName(train.withColumn("fold", F.lit(k)).select(*columns))
+    models = cl.fit_each(kind, sets, k + 1, features, medians, settings)
+    parts = [folds.where((F.col("fold") == i) & (F.col("role") == "test")) for i in range(k)] + [train]
+    with ThreadPoolExecutor(k + 1) as pool:
+        *accuracies, on_train = pool.map(lambda model, rows: _accuracy(cl.scored(model, rows)) if model else 0.0, models, parts)
+    mean = sum(accuracies) / k
+    deviation = (sum((a - mean) ** 2 for a in accuracies) / k) ** 0.5
+    return models[k], {"cv_folds": accuracies, "cv_mean": mean, "cv_std": deviation, "train_accuracy": on_train}
+
+
+def _test_metrics(scored: DataFrame) -> dict:
+    """Accuracy, confusion matrix and classification report of scored test rows."""
+    confusion = confusion_counts(scored, None, "label", "predicted_label")
+    report = classification_report_from_counts(confusion, None, "label", "predicted_label")
+    return {
+        "test_accuracy": _accuracy(scored),
+        "confusion_matrix": [r.asDict() for r in confusion.collect()],
+        "classification_report": [r.asDict() for r in report.collect()],
+    }
+
+
+def _train_first_generation(
+    spark: SparkSession, train: DataFrame, test: DataFrame, store: str, notes: dict | None = None
+) -> tuple[cl.FittedModel, str, DataFrame]:
+    """Boosted trees on the 26 features with five stratified folds: (model, name of its saved bundle, scored test rows)."""
+    train = train.persist()
+    model, metrics = _fit_with_folds("boosted", train, FEATURES_V1, ds.stratified_roles(train, 5, 42), 5)
+    train.unpersist()
+    scored = cl.scored(model, test).checkpoint()
+    return model, bd.save_bundle(spark, model, store, metrics=metrics | _test_metrics(scored) | (notes or {})), scored
 
 
 def train_boosted_classifier(spark: SparkSession, base: str, cut: str = CUT) -> DataFrame:
-    """First-generation boosted trees on the 26 features; also writes the bundle with
+    """First-generation boosted trees on the 26 features; also saves the bundle with its
     cross-validated (stratified), train and test accuracy to the model store."""
-    model, train, test = _fitted_for(spark, base, "v1", "boosted", cut)
-    out = _scored_rows(model, test)
-    _save_with_metrics(spark, model, train, out, stratified_cv=True)
-    return out
-
-
-def _refit(model: cl.FittedModel, rows: DataFrame) -> cl.FittedModel:
-    """A fresh model of the same type and settings on other rows, filled with the same medians."""
-    if model.kind == "boosted":
-        return cl.fit_boosted(rows, model.features, model.medians, cl.BoostedSettings(**model.settings))
-    return cl.fit_forest(rows, model.features, model.medians, cl.ForestSettings(**model.settings))
-
-
-def _fold_accuracies(parts: list[tuple[DataFrame, DataFrame]], fit: Callable[[DataFrame], cl.FittedModel]) -> list[float]:
-    """Test accuracy of each (train, test) pair; the fits are independent and run side by side."""
-    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
-        return list(pool.map(lambda part: _accuracy(_scored_rows(fit(part[0]), part[1])), parts))
-
-
-def _fold_metrics(accuracies: list[float]) -> dict:
-    mean = sum(accuracies) / len(accuracies)
-    return {"cv_folds": accuracies, "cv_mean": mean, "cv_std": (sum((a - mean) ** 2 for a in accuracies) / len(accuracies)) ** 0.5}
-
-
-def _save_with_metrics(spark, model, train, test_scored, stratified_cv=False) -> str:
-    metrics = {"train_accuracy": _accuracy(_scored_rows(model, train)), "test_accuracy": _accuracy(test_scored)}
-    if stratified_cv:
-        folds = ds.stratified_folds(train, 5, 42).cache()
-        parts = [(folds.where(F.col("fold") != i), folds.where(F.col("fold") == i)) for i in range(5)]
-        metrics |= _fold_metrics(_fold_accuracies(parts, lambda rows: _refit(model, rows)))
-        folds.unpersist()
-    cm = confusion_counts(test_scored, None, "label", "predicted_label")
-    report = classification_report_from_counts(cm, None, "label", "predicted_label")
-    metrics["classification_report"] = [r.asDict() for r in report.collect()]
-    return bd.save_bundle(spark, model, model_store(spark), metrics=metrics)
+    train, test, _ = _train_test(spark, base, "v1", cut)
+    return _train_first_generation(spark, train, test, model_store(spark, base))[2]
 
 
 def train_random_forest(spark: SparkSession, base: str, cut: str = CUT) -> DataFrame:
-    model, _, test = _fitted_for(spark, base, "v2", "random_forest", cut)
-    return _scored_rows(model, test)
+    return cl.scored(*_fitted_model(spark, base, "v2", "random_forest", cut))
 
 
 def train_gradient_boosting(spark: SparkSession, base: str, cut: str = CUT) -> DataFrame:
-    model, _, test = _fitted_for(spark, base, "v2", "gradient_boosting", cut)
-    return _scored_rows(model, test)
+    return cl.scored(*_fitted_model(spark, base, "v2", "gradient_boosting", cut))
 
 
 def voting_ensemble(spark: SparkSession, base: str, cut: str = CUT) -> DataFrame:
-    members = {}
-    for name, kind in (("boosted", "boosted"), ("forest", "random_forest"), ("gbm", "gradient_boosting")):
-        model, _, test = _fitted_for(spark, base, "v2", kind, cut)
-        members[name] = _scored_rows(model, test)
-    out = cl.vote(members)
-    return out.select(
-        "ticker", "date", "label", "predicted_label", *cl.PROBS, "hard_label", "boosted_label", "forest_label", "gbm_label"
+    model, test = _fitted_model(spark, base, "v2", "ensemble", cut)
+    return model.probabilities(test).select(
+        "ticker", "date", "label", "predicted_label", *cl.PROBS, "hard_label", *[f"{name}_label" for name in cl.MEMBERS]
     )
 
 
 def feature_importance(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
-    model, _, _ = _fitted_for(spark, base, "v1", "boosted")
-    rows = cl.feature_importance(model, k)
-    return spark.createDataFrame(rows, "feature string, importance double, rank int")
+    model, _ = _fitted_model(spark, base, "v1", "boosted")
+    return spark.createDataFrame(cl.feature_importance(model, k), "feature string, importance double, rank int")
 
 
 def model_save_load(spark: SparkSession, base: str, cut: str = CUT) -> DataFrame:
-    model, _, test = _fitted_for(spark, base, "v1", "boosted", cut)
-    store = model_store(spark)
-    name = bd.save_bundle(spark, model, store)
+    """Scores of the test rows by the fitted model and by its bundle loaded back."""
+    model, test = _fitted_model(spark, base, "v1", "boosted", cut)
+    store = model_store(spark, base)
+    name = bd.save_bundle(spark, model, store, metrics=_test_metrics(cl.scored(model, test)))
     loaded, _ = bd.load_bundle(spark, store, name)
     once = model.probabilities(test).select(
         "ticker", "date", *model.features, F.col("predicted_label").alias("first_label"), F.greatest(*cl.PROBS).alias("confidence")
@@ -201,90 +194,99 @@ def model_save_load(spark: SparkSession, base: str, cut: str = CUT) -> DataFrame
     )
 
 
+def saved_ensemble_scoring(spark: SparkSession, base: str, cut: str = CUT) -> DataFrame:
+    """Each ticker's newest bar scored by the voting ensemble, before saving it and as loaded back."""
+    model, test = _fitted_model(spark, base, "v2", "ensemble", cut)
+    store = model_store(spark, base, "v2")
+    name = bd.save_bundle(spark, model, store, metrics=_test_metrics(cl.scored(model, test)))
+    loaded, _ = bd.load_bundle(spark, store, name)
+    features = technical_with_macro_v2(inputs.bars(spark, base), inputs.macro(spark, base))
+    newest = features.groupBy("ticker").agg(F.max_by(F.struct("date", *model.features), "date").alias("r")).select("ticker", "r.*")
+    fitted = model.probabilities(newest).select(
+        "ticker", "date", *model.features, F.col("predicted_label").alias("fitted_label"), F.greatest(*cl.PROBS).alias("fitted_confidence")
+    )
+    return loaded.probabilities(fitted).select(
+        F.lit(name).alias("model_version"), "ticker", "date", "predicted_label", F.greatest(*cl.PROBS).alias("confidence"), *cl.PROBS,
+        "fitted_label", "fitted_confidence",
+    )
+
+
 def cross_validate(spark: SparkSession, base: str, kind: str = "boosted", k: int = 5) -> DataFrame:
-    """Per expanding time fold: rows and accuracy of a fresh model; medians of the whole
-    train split fill the features. A model refitted on all train rows is saved with the folds'
-    mean accuracy and deviation and its own train accuracy."""
-    data = _v2(spark, base).where("split = 'train'").cache()
-    features = ds.feature_columns(data)
-    medians = ds.collect_medians(ds.median_values(data, features))
-    folds = ds.time_series_folds(data, k).cache()
+    """Per expanding time fold: rows and accuracy of a fresh model. A model of all train rows is
+    saved with the folds' mean accuracy and deviation and its own train accuracy."""
+    train, _, features = _train_test(spark, base, "v2")
+    train = train.persist()
+    folds = ds.time_series_folds(train, k).persist()
+    model, metrics = _fit_with_folds(kind, train, features, folds, k)
+    bd.save_bundle(spark, model, model_store(spark, base, "v2"), metrics=metrics)
     sizes = {(r["fold"], r["role"]): r["count"] for r in folds.groupBy("fold", "role").count().collect()}
-    parts = [tuple(folds.where((F.col("fold") == i) & (F.col("role") == role)) for role in ("train", "test")) for i in range(k)]
-
-    def fit(rows: DataFrame) -> cl.FittedModel:
-        if kind == "random_forest":
-            return cl.fit_forest(rows, features, medians)
-        return cl.fit_boosted(rows, features, medians, cl.gradient_boosting_settings() if kind == "gradient_boosting" else None)
-
-    with ThreadPoolExecutor(max_workers=1) as beside:
-        refit = beside.submit(fit, data)
-        accuracies = _fold_accuracies(parts, fit)
-        model = refit.result()
-    metrics = _fold_metrics(accuracies) | {"train_accuracy": _accuracy(_scored_rows(model, data))}
-    bd.save_bundle(spark, model, model_store(spark), metrics=metrics)
     folds.unpersist()
-    data.unpersist()
-    rows = [(i, sizes.get((i, "train"), 0), sizes.get((i, "test"), 0), a) for i, a in enumerate(accuracies)]
+    train.unpersist()
+    rows = [(i, sizes.get((i, "train"), 0), sizes.get((i, "test"), 0), a) for i, a in enumerate(metrics["cv_folds"])]
     return spark.createDataFrame(rows, "fold int, train_rows bigint, test_rows bigint, accuracy double")
 
 
-def tune_hyperparameters(spark: SparkSession, base: str, draws: int = 20, k: int = 3, seed: int = 42) -> DataFrame:
-    """Random search over the 1,296-point grid, each point scored by mean accuracy over
-    k expanding time folds; the best is refitted on all train rows and saved."""
+def _search(train: DataFrame, features: list[str], draws: int, k: int, seed: int) -> list[tuple[bt.BoostedSettings, float]]:
+    """Settings drawn from the 1,296-point grid with their mean accuracy over ``k`` time folds, best
+    first. Every (point, fold) is one task, the longest first; models stay in the checkpoint until scored."""
     grid = list(itertools.product([100, 200, 300], [4, 6, 8, 10], [0.01, 0.05, 0.1, 0.2], [0.6, 0.8, 1.0], [0.6, 0.8, 1.0], [1, 3, 5]))
-    points = random.Random(seed).sample(grid, draws)
-    data = _v2(spark, base).where("split = 'train'").cache()
-    features = ds.feature_columns(data)
-    medians = ds.collect_medians(ds.median_values(data, features))
-    folds = ds.time_series_folds(data, k).cache()
-    results = []
-    for p in points:
-        s = cl.BoostedSettings(rounds=p[0], max_depth=p[1], learning_rate=p[2], row_sampling=p[3], column_sampling=p[4], min_child_weight=p[5])
-        accs = []
-        for i in range(k):
-            tr = folds.where((F.col("fold") == i) & (F.col("role") == "train"))
-            te = folds.where((F.col("fold") == i) & (F.col("role") == "test"))
-            accs.append(_accuracy(_scored_rows(cl.fit_boosted(tr, features, medians, s), te)))
-        results.append((*p, sum(accs) / len(accs)))
-    order = sorted(range(len(results)), key=lambda i: (-results[i][6], i))
-    ranked = [(*results[i], r + 1) for r, i in enumerate(order)]
-    best = results[order[0]]
-    best_s = cl.BoostedSettings(rounds=best[0], max_depth=best[1], learning_rate=best[2], row_sampling=best[3], column_sampling=best[4], min_child_weight=best[5])
-    bd.save_bundle(spark, cl.fit_boosted(data, features, medians, best_s), model_store(spark), name=bd.version_name(prefix="boosted_tuned_"))
+    points = [bt.BoostedSettings(*point) for point in random.Random(seed).sample(grid, draws)]
+    medians = ds.collect_medians(ds.median_values(train, features))
+    folds = ds.time_series_folds(train, k).persist()
+    runs = sorted(itertools.product(range(k), range(draws)), key=lambda r: -(r[0] + 1) * points[r[1]].rounds * points[r[1]].max_depth)
+    models = bt.fit_boosted_sets(folds.where("role = 'train'"), features, medians, [(fold, points[p]) for fold, p in runs])
+
+    def accuracy(n: int) -> float:
+        fitted = models.where(F.col("fit") == n).first()
+        if fitted is None:
+            return 0.0
+        model = cl.FittedModel("boosted", features, medians, [bt.Trees.from_bytes(fitted["trees"])])
+        return _accuracy(cl.scored(model, folds.where((F.col("fold") == runs[n][0]) & (F.col("role") == "test"))))
+
+    with ThreadPoolExecutor(8) as pool:
+        accuracies = dict(zip(runs, pool.map(accuracy, range(len(runs)))))
     folds.unpersist()
+    means = [sum(accuracies[fold, p] for fold in range(k)) / k for p in range(draws)]
+    return [(points[p], means[p]) for p in sorted(range(draws), key=lambda p: (-means[p], p))]
+
+
+def tune_hyperparameters(spark: SparkSession, base: str, draws: int = 20, k: int = 3, seed: int = 42) -> DataFrame:
+    """Random search over boosted-tree settings; the best is refitted on all train rows and saved."""
+    train, _, features = _train_test(spark, base, "v2")
+    train = train.persist()
+    ranked = _search(train, features, draws, k, seed)
+    medians = ds.collect_medians(ds.median_values(train, features))
+    best = cl.fit_each("boosted_tuned", train.withColumn("fold", F.lit(0)), 1, features, medians, ranked[0][0])[0]
+    bd.save_bundle(spark, best, model_store(spark, base, "v2"), prefix="boosted_tuned_", metrics={"cv_mean": ranked[0][1]})
+    train.unpersist()
     return spark.createDataFrame(
-        ranked,
+        [
+            (s.rounds, s.max_depth, s.learning_rate, s.row_sampling, s.column_sampling, s.min_child_weight, mean, i + 1)
+            for i, (s, mean) in enumerate(ranked)
+        ],
         "rounds int, max_depth int, learning_rate double, row_sampling double, column_sampling double, min_child_weight int, mean_accuracy double, rank int",
     )
 
 
 def train_model_v2(spark: SparkSession, base: str, model_type: str = "ensemble", tune: bool = False) -> DataFrame:
-    """Second-generation entry point: fit the chosen type (unknown types fall back to
-    boosted), five time folds of CV, evaluate on the test split and save."""
-    kinds = {"boosted": "boosted", "random_forest": "random_forest", "gradient_boosting": "gradient_boosting", "ensemble": "ensemble"}
-    kind = kinds.get(model_type, "boosted")
+    """Second-generation entry point: fit the chosen type (unknown types fall back to boosted; ``tune``
+    searches boosted settings first) with five time folds, evaluate it on the test split and save it
+    with its metrics, confusion matrix and classification report."""
+    kind = model_type if model_type in ("ensemble", "random_forest", "gradient_boosting") else "boosted"
+    train, test, features = _train_test(spark, base, "v2")
+    train, settings = train.persist(), None
     if tune:
-        tune_hyperparameters(spark, base)
-        kind = "boosted"
-    data = _v2(spark, base).cache()
-    train, test = data.where("split = 'train'"), data.where("split = 'test'")
-    if kind == "ensemble":
-        members_test, members_train = {}, {}
-        for name, kd in (("boosted", "boosted"), ("forest", "random_forest"), ("gbm", "gradient_boosting")):
-            m, _, _ = _fitted_for(spark, base, "v2", kd)
-            members_test[name], members_train[name] = _scored_rows(m, test), _scored_rows(m, train)
-        test_scored, train_scored = cl.vote(members_test), cl.vote(members_train)
-        cv = cross_validate(spark, base, "boosted")
-    else:
-        m, _, _ = _fitted_for(spark, base, "v2", kind)
-        test_scored, train_scored = _scored_rows(m, test), _scored_rows(m, train)
-        cv = cross_validate(spark, base, kind)
-    stats = cv.agg(F.avg("accuracy").alias("m"), F.stddev_pop("accuracy").alias("s")).first()
-    version = bd.version_name()
-    used = "boosted_tuned" if tune else kind
+        kind, settings = "boosted_tuned", _search(train, features, 20, 3, 42)[0][0]
+    folds = ds.time_series_folds(train, 5).persist()
+    model, metrics = _fit_with_folds(kind, train, features, folds, 5, settings)
+    scored = cl.scored(model, test).checkpoint()
+    metrics |= _test_metrics(scored)
+    version = bd.save_bundle(spark, model, model_store(spark, base, "v2"), metrics=metrics)
+    row = (version, kind, train.count(), scored.count(), *[metrics[m] for m in ("cv_mean", "cv_std", "train_accuracy", "test_accuracy")])
+    folds.unpersist()
+    train.unpersist()
     return spark.createDataFrame(
-        [(version, used, train.count(), test.count(), float(stats["m"]), float(stats["s"]), _accuracy(train_scored), _accuracy(test_scored))],
+        [row],
         "model_version string, model_type string, train_rows bigint, test_rows bigint, cv_mean double, cv_std double, train_accuracy double, test_accuracy double",
     )
 
@@ -294,10 +296,10 @@ def train_model_v2(spark: SparkSession, base: str, model_type: str = "ensemble",
 
 def _bundle(spark: SparkSession, base: str) -> tuple[cl.FittedModel, str]:
     """The newest saved bundle, fitting and saving one first if the store is empty."""
-    store = model_store(spark)
+    store = model_store(spark, base)
     name = bd.newest_bundle(spark, store)
     if name is None:
-        model, _, _ = _fitted_for(spark, base, "v1", "boosted")
+        model, _ = _fitted_model(spark, base, "v1", "boosted")
         name = bd.save_bundle(spark, model, store)
     model, _ = bd.load_bundle(spark, store, name)
     return model, name
@@ -348,6 +350,13 @@ def _log_rows(scored: DataFrame, version: str, horizon: int = 30) -> DataFrame:
     )
 
 
+def _append_scores(table: ParquetTable, scores: DataFrame) -> DataFrame:
+    """Append the scores that the prediction log lacks and return them."""
+    fresh = scores.join(table.read().select(*table.keys), table.keys, "left_anti").select(*scores.columns).checkpoint()
+    table.append_new(fresh)
+    return fresh
+
+
 def score_and_log_latest(spark: SparkSession, base: str, log_path: str | None = None) -> DataFrame:
     """Score every ticker with a feature row on the table-wide newest date and append
     the scores to the prediction log (unique on ticker, date and version)."""
@@ -355,13 +364,9 @@ def score_and_log_latest(spark: SparkSession, base: str, log_path: str | None =
     newest = rows.agg(F.max("date").alias("date"))
     at = rows.join(F.broadcast(newest), "date", "left_semi")
     model, version = _bundle(spark, base)
-    log = ParquetTable(spark, log_path or os.path.join(new_run_dir(spark, "score_and_log_latest"), "fact_predictions"),
-                       FACT_PREDICTIONS, ["ticker", "prediction_date", "model_version"])
-    appended = _log_rows(_score(model, at), version)
-    log.append_new(appended)
-    return log.read().where(F.col("model_version") == version).join(
-        appended.select("ticker", "prediction_date"), ["ticker", "prediction_date"], "left_semi"
-    )
+    table = ParquetTable(spark, log_path or os.path.join(new_run_dir(spark, "score_and_log_latest"), "fact_predictions"),
+                         FACT_PREDICTIONS, ["ticker", "prediction_date", "model_version"])
+    return _append_scores(table, _log_rows(_score(model, at), version))
 
 
 def score_latest_per_ticker(spark: SparkSession, base: str) -> DataFrame:
@@ -372,9 +377,15 @@ def score_latest_per_ticker(spark: SparkSession, base: str) -> DataFrame:
     return _score(model, newest).select("ticker", "date", "predicted_label", "confidence")
 
 
+def _fingerprint(rows: DataFrame) -> str:
+    """Number of rows and sum of their hashes: equal for equal tables, whatever the order."""
+    r = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{r['n']}:{r['h']}"
+
+
 def daily_batch_run(spark: SparkSession, base: str, root: str | None = None, cut: str = CUT) -> DataFrame:
-    """The whole daily run into one warehouse folder; each step is idempotent, so a
-    restarted run skips what is already stored."""
+    """The whole daily run into one warehouse folder; each step is idempotent, so a restarted run
+    skips what is already stored. A model trained on the same tables is used again."""
     from equitylake.sources.landed import read_landed
     from equitylake.warehouse import feature_store as fs
     from equitylake.warehouse import loaders as ld
@@ -391,14 +402,15 @@ def daily_batch_run(spark: SparkSession, base: str, root: str | None = None, cut
     macro, statements = wh.macro().read(), wh.financials().read()
     fs.refresh_features(wh, bars, macro, statements)
     fs.refresh_labels(wh, bars)
-    data = ds.training_set_v1(bars, macro, statements, cut).cache()
+    data = ds.training_set_v1(bars, macro, statements, cut)
     train = data.where("split = 'train'")
     store = os.path.join(wh.root, "model_store")
-    if train.limit(1).count() > 0:
-        medians = ds.collect_medians(ds.median_values(train, FEATURES_V1))
-        model = cl.fit_boosted(train, FEATURES_V1, medians)
-        bd.save_bundle(spark, model, store)
-    name = bd.newest_bundle(spark, store)
+    name, source = bd.newest_bundle(spark, store), {"trained_on": [cut, *map(_fingerprint, (bars, macro, statements))]}
+    if name is None or bd.load_bundle(spark, store, name)[1]["metrics"].get("trained_on") != source["trained_on"]:
+        if train.isEmpty():
+            log.warning("no training rows before %s; scoring with the newest saved model: %s", cut, name)
+        else:
+            name = _train_first_generation(spark, train, data.where("split = 'test'"), store, source)[1]
     if name is None:
         return spark.createDataFrame([], FACT_PREDICTIONS)
     model, _ = bd.load_bundle(spark, store, name)
@@ -406,9 +418,5 @@ def daily_batch_run(spark: SparkSession, base: str, root: str | None = None, cut
     w = Window.partitionBy("ticker", "date").orderBy(F.desc_nulls_last("statement_date"))
     rows = fm.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
     at = rows.join(F.broadcast(rows.agg(F.max("date").alias("date"))), "date", "left_semi")
-    log = wh.predictions()
-    keys = ["ticker", "prediction_date", "model_version"]
-    fresh = _log_rows(_score(model, at), name).join(log.read().select(*keys), keys, "left_anti").checkpoint()
-    log.append_new(fresh)
-    return fresh
+    return _append_scores(wh.predictions(), _log_rows(_score(model, at), name))
 
