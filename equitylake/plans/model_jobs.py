@@ -183,7 +183,7 @@ def model_save_load(spark: SparkSession, base: str, cut: str = CUT) -> DataFrame
     """Scores of the test rows by the fitted model and by its bundle loaded back."""
     model, test = _fitted_model(spark, base, "v1", "boosted", cut)
     store = model_store(spark, base)
-    name = bd.save_bundle(spark, model, store, metrics=_test_metrics(cl.scored(model, test)))
+    name = bd.save_bundle(spark, model, store, metrics=_test_metrics(cl.scored(model, test).checkpoint()))
     loaded, _ = bd.load_bundle(spark, store, name)
     once = model.probabilities(test).select(
         "ticker", "date", *model.features, F.col("predicted_label").alias("first_label"), F.greatest(*cl.PROBS).alias("confidence")
@@ -198,7 +198,7 @@ def saved_ensemble_scoring(spark: SparkSession, base: str, cut: str = CUT) -> Da
     """Each ticker's newest bar scored by the voting ensemble, before saving it and as loaded back."""
     model, test = _fitted_model(spark, base, "v2", "ensemble", cut)
     store = model_store(spark, base, "v2")
-    name = bd.save_bundle(spark, model, store, metrics=_test_metrics(cl.scored(model, test)))
+    name = bd.save_bundle(spark, model, store, metrics=_test_metrics(cl.scored(model, test).checkpoint()))
     loaded, _ = bd.load_bundle(spark, store, name)
     features = technical_with_macro_v2(inputs.bars(spark, base), inputs.macro(spark, base))
     newest = features.groupBy("ticker").agg(F.max_by(F.struct("date", *model.features), "date").alias("r")).select("ticker", "r.*")
