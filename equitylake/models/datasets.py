@@ -28,12 +28,15 @@ def _split(cut) -> Column:
     return F.when(F.col("date") < F.lit(cut).cast("date"), F.lit("train")).otherwise(F.lit("test"))
 
 
-def training_set_v1(bars: DataFrame, macro: DataFrame, statements: DataFrame, cut="2024-01-01") -> DataFrame:
+def training_set_v1(
+    bars: DataFrame, macro: DataFrame, statements: DataFrame, cut="2024-01-01", point_in_time: bool = False
+) -> DataFrame:
     """First generation: feature matrix joined to valid labels; fundamentals carried
     forward per ticker; rows missing close, sma_20, rsi_14, interest_rate, inflation
     or label dropped; remaining fundamentals 0; split by ``date < cut``.
-    Keeps ``statement_date`` so a bar repeated by the month join can be told apart."""
-    fm = feature_matrix(bars, macro, statements)
+    Keeps ``statement_date`` so a bar repeated by the month join can be told apart.
+    ``point_in_time`` shows no statement before its own date, see ``feature_matrix``."""
+    fm = feature_matrix(bars, macro, statements, point_in_time)
     labels = forward_labels(bars).where("is_valid").select("ticker", "date", "label", "forward_return_30d")
     joined = fm.join(labels, KEY_COLUMNS)
     w = Window.partitionBy("ticker").orderBy("date", "statement_date").rowsBetween(Window.unboundedPreceding, 0)
@@ -102,19 +105,27 @@ def positions(df: DataFrame, order: list[str] = ("date", "ticker")) -> DataFrame
     return df.join(offsets, date_col).withColumn("__pos", (F.col("__off") + within).cast("long")).drop("__off")
 
 
-def time_series_folds(train: DataFrame, k: int = 5) -> DataFrame:
+def time_series_folds(train: DataFrame, k: int = 5, gap_days: int = 0) -> DataFrame:
     """Expanding folds: with ``m = n div (k+1)``, fold i tests positions
     ``n-(k-i)m .. n-(k-i-1)m-1`` and trains on every lower position. One row per
-    (fold, row in that fold) with role 'train' or 'test'; keeps all columns."""
+    (fold, row in that fold) with role 'train' or 'test'; keeps all columns.
+
+    A label looks 30 bars ahead, so the last train rows of a fold know prices of its test rows.
+    ``gap_days`` leaves out train rows of that many days before the first test date; 45 cover 30 bars."""
     block = F.floor(F.col("__rows") / (k + 1))
     test_start = F.col("__rows") - (k - F.col("fold")) * block
-    return (
+    folds = (
         positions(train)
         .withColumn("fold", F.explode(F.array(*[F.lit(i) for i in range(k)])))
         .where(F.col("__pos") < test_start + block)
         .withColumn("role", F.when(F.col("__pos") >= test_start, "test").otherwise("train"))
         .drop("__rows")
     )
+    if not gap_days:
+        return folds
+    starts = folds.where("role = 'test'").groupBy("fold").agg(F.min("date").alias("__start"))
+    early = F.col("date") < F.date_sub("__start", gap_days)
+    return folds.join(F.broadcast(starts), "fold").where((F.col("role") == "test") | early).drop("__start")
 
 
 def stratified_folds(df: DataFrame, k: int = 5, seed: int = 42, buckets: int = 64) -> DataFrame:

@@ -7,7 +7,7 @@ happen before that shuffle, on the scan side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equitylake.operators import indicators as ind
@@ -23,11 +23,25 @@ def technical_with_macro_v1(bars: DataFrame, macro: DataFrame) -> DataFrame:
     return out.select("ticker", "date", *ind.TECHNICAL_V1, *MACRO_V1)
 
 
-def feature_matrix(bars: DataFrame, macro: DataFrame, statements: DataFrame) -> DataFrame:
+def _as_of_statement(rows: DataFrame, fundamentals: DataFrame) -> DataFrame:
+    """Each row with the newest fundamentals of its ticker dated on or before it. Both sides go
+    through one window by ticker, so no pairs of rows and statements are formed."""
+    known = fundamentals.select("ticker", "date", F.struct(*FUNDAMENTALS, F.col("date").alias("statement_date")).alias("__known"))
+    both = rows.withColumn("__row", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    newest = F.last("__known", ignorenulls=True).over(Window.partitionBy("ticker").orderBy("date").rangeBetween(Window.unboundedPreceding, 0))
+    return both.withColumn("__known", newest).where("__row").select(*rows.columns, "__known.*")
+
+
+def feature_matrix(bars: DataFrame, macro: DataFrame, statements: DataFrame, point_in_time: bool = False) -> DataFrame:
     """The 26 first-generation features per bar: technical and macro columns, left
     joined to every fundamentals row of the same ticker and calendar month (a month
     with two statements repeats the bar). Keeps the statement date for tie-breaks
-    as ``statement_date``."""
+    as ``statement_date``.
+
+    The month join shows a statement to bars up to a month before its date. With
+    ``point_in_time`` each bar has the newest statement dated on or before it instead, once."""
+    if point_in_time:
+        return _as_of_statement(technical_with_macro_v1(bars, macro), fundamental_features(statements))
     tm = technical_with_macro_v1(bars, macro).withColumn("__month", F.trunc("date", "month"))
     fund = fundamental_features(statements).select(
         "ticker", F.trunc("date", "month").alias("__month"), F.col("date").alias("statement_date"), *FUNDAMENTALS

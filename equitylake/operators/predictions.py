@@ -47,16 +47,21 @@ def at_newest_date(preds: DataFrame, date_col: str = "prediction_date") -> DataF
     return preds.join(F.broadcast(newest), date_col, "left_semi")
 
 
-def _confidence_rank() -> Column:
-    return F.row_number().over(
-        Window.partitionBy("prediction_date").orderBy(F.desc("confidence"), "ticker", "model_version")
-    )
+def _with_confidence_rank(day: DataFrame) -> DataFrame:
+    """Add ``rank`` by falling confidence to the predictions of one date. Rows are ranked within
+    steps of a thousandth, in parallel; a step's rank starts after all rows of higher steps."""
+    day = day.withColumn("__step", F.round("confidence", 3))
+    sizes = day.groupBy(F.col("__step").alias("__at")).agg(F.count(F.lit(1)).alias("__n"))
+    above = sizes.select("__at", (F.sum("__n").over(Window.orderBy(F.desc("__at"))) - F.col("__n")).alias("__above"))
+    within = F.row_number().over(Window.partitionBy("__step").orderBy(F.desc("confidence"), "ticker", "model_version"))
+    ranked = day.join(above, F.col("__step").eqNullSafe(F.col("__at"))).withColumn("rank", (within + F.col("__above")).cast("int"))
+    return ranked.drop("__step", "__at", "__above")
 
 
 def prediction_leaderboard(preds: DataFrame, ticker: str | None = None) -> DataFrame:
     """Predictions on the table-wide newest date ranked by confidence. The optional
     ticker filter is applied after the date is fixed and after ranking."""
-    day = at_newest_date(preds).withColumn("rank", _confidence_rank())
+    day = _with_confidence_rank(at_newest_date(preds))
     if ticker is not None:
         day = day.where(F.col("ticker") == ticker)
     return day.select(
@@ -69,7 +74,7 @@ def actionable_predictions(preds: DataFrame, day=None, min_confidence: float | N
     rows = at_newest_date(preds) if day is None else preds.where(F.col("prediction_date") == F.lit(day).cast("date"))
     if min_confidence is not None:
         rows = rows.where(F.col("confidence") > min_confidence)
-    return rows.withColumn("rank", _confidence_rank()).select(
+    return _with_confidence_rank(rows).select(
         "ticker", "model_version", "predicted_label", "confidence", "rank"
     )
 

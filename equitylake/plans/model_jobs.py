@@ -34,8 +34,8 @@ CUT = "2024-01-01"
 _fitted: dict = {}
 
 
-def _v1(spark, base, cut=CUT) -> DataFrame:
-    return ds.training_set_v1(inputs.bars(spark, base), inputs.macro(spark, base), inputs.statements(spark, base), cut)
+def _v1(spark, base, cut=CUT, point_in_time=False) -> DataFrame:
+    return ds.training_set_v1(inputs.bars(spark, base), inputs.macro(spark, base), inputs.statements(spark, base), cut, point_in_time)
 
 
 def _v2(spark, base, cut=CUT, valid_only=True) -> DataFrame:
@@ -65,8 +65,8 @@ def impute_median_approx(spark: SparkSession, base: str) -> DataFrame:
     return ds.median_values(fm, FEATURES_V1, exact=False)
 
 
-def assemble_training_set(spark: SparkSession, base: str, cut: str = CUT) -> DataFrame:
-    return _v1(spark, base, cut).drop("statement_date")
+def assemble_training_set(spark: SparkSession, base: str, cut: str = CUT, point_in_time: bool = False) -> DataFrame:
+    return _v1(spark, base, cut, point_in_time).drop("statement_date")
 
 
 def assemble_training_set_v2(spark: SparkSession, base: str, cut: str = CUT, valid_only: bool = False) -> DataFrame:
@@ -77,9 +77,9 @@ def encode_labels(spark: SparkSession, base: str) -> DataFrame:
     return ds.encode_labels(_v1(spark, base))
 
 
-def time_series_folds(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+def time_series_folds(spark: SparkSession, base: str, k: int = 5, gap_days: int = 0) -> DataFrame:
     train = _v2(spark, base).where("split = 'train'").select("ticker", "date")
-    return ds.time_series_folds(train, k).select("fold", "ticker", "date", "role")
+    return ds.time_series_folds(train, k, gap_days).select("fold", "ticker", "date", "role")
 
 
 def stratified_folds(spark: SparkSession, base: str, k: int = 5, seed: int = 42) -> DataFrame:

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from equitylake.models import datasets as ds
 from equitylake.operators import indicators as ind
+from equitylake.operators import predictions as pr
+from equitylake.operators.features import feature_matrix
 from equitylake.operators.fundamentals import fundamental_features
 from equitylake.operators.labels import forward_labels
 
 SCHEMA = "ticker string, date date, open double, high double, low double, close double, volume bigint"
+MACRO_SCHEMA = "date date, indicator string, value double"
 
 
 def bars(spark, closes, ticker="T", highs=None, lows=None, volumes=None):
@@ -127,3 +130,26 @@ def test_tickers_do_not_affect_each_other(spark):
     both = ind.technical_features(a.unionByName(b)).where("ticker = 'A'")
     alone = ind.technical_features(a)
     assert both.exceptAll(alone).count() == 0
+
+
+def test_statements_as_of_their_date(spark):
+    df = bars(spark, [1.0, 2.0, 3.0, 4.0]).unionByName(bars(spark, [5.0], ticker="U"))
+    macro = spark.createDataFrame([], MACRO_SCHEMA)
+    statements = spark.createDataFrame(
+        [("T", dt.date(2018, 12, 31), 100.0, 1.0, 1.0), ("T", dt.date(2020, 1, 2), 150.0, 1.0, 1.0), ("T", dt.date(2020, 1, 4), 300.0, 1.0, 1.0)],
+        "ticker string, date date, revenue double, eps double, net_income double",
+    )
+    got = feature_matrix(df, macro, statements, point_in_time=True)
+    assert got.columns == feature_matrix(df, macro, statements).columns
+    assert col(got, "revenue_growth_yoy") == [None, 0.5, 0.5, 1.0, None]
+    assert col(got, "statement_date") == [dt.date(2018, 12, 31), dt.date(2020, 1, 2), dt.date(2020, 1, 2), dt.date(2020, 1, 4), None]
+
+
+def test_leaderboard_ranks_across_confidence_steps(spark):
+    day, before = dt.date(2024, 5, 2), dt.date(2024, 5, 1)
+    rows = [("A", day, 0.9), ("B", day, 0.9001), ("C", day, 0.5), ("D", day, None), ("E", day, 0.9), ("F", before, 1.0), ("G", day, 0.95)]
+    preds = spark.createDataFrame(rows, "ticker string, prediction_date date, confidence double").withColumns(
+        {"model_version": F.lit("m"), "predicted_label": F.lit("BUY")} | {c: F.lit(0.3) for c in pr.PROB_COLUMNS}
+    )
+    ranks = {r.ticker: r["rank"] for r in pr.prediction_leaderboard(preds).collect()}
+    assert ranks == {"G": 1, "B": 2, "A": 3, "E": 4, "C": 5, "D": 6}
