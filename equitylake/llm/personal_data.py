@@ -3,7 +3,7 @@
 E-mail addresses, IP addresses, card numbers and phone numbers have forms that patterns and check
 digits settle. Passwords, keys and tokens have none; a linear-chain conditional random field finds
 them by the shape of a word (its letters, digits and marks) and by the words before it. It is
-trained on a small labelled table and decoded by Viterbi for thousands of word sequences at once.
+trained on a small labelled table and decoded by Viterbi over each document as a whole.
 """
 
 from __future__ import annotations
@@ -23,9 +23,8 @@ from equitylake.llm.common import text_or_empty
 KINDS = ("email", "ip", "card", "phone")
 SECRET = "secret"
 LABELS = ("other", *KINDS, SECRET)
-#: Longest sequence of words that is decoded as one chain, and words decoded at once.
-CHAIN, BLOCK_WORDS = 64, 400_000
-CACHED_WORDS = 400_000
+#: Words decoded at once, words remembered, and the longest word that is.
+BLOCK_WORDS, CACHED_WORDS, CACHED_LENGTH = 400_000, 400_000, 256
 
 MAIL_NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 MAIL_HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -80,6 +79,17 @@ MARKS = b"@.+-_/=:\"'|$!&%#*()"
 N_FEATURES = 1 + 8 + 8 + 6 + 6 + len(MARKS) + 3
 
 
+#: Name and equals sign of a field in the query of a URL.
+QUERY_FIELD = re.compile(r"[?&]([\w.-]+)=(?=\w)")
+
+
+def _fields_apart(text: str) -> str:
+    """The text, equally long, with spaces between the names and values of URL queries and unspaced JSON."""
+    for mark, spaced in (('":', '" '), (',"', ' "'), ('{"', ' "'), ('"}', '" ')):
+        text = text.replace(mark, spaced)
+    return QUERY_FIELD.sub(r" \1 ", text) if "=" in text and ("?" in text or "&" in text) else text
+
+
 def cue_of(word: str) -> int:
     return ASSIGN if word in ("=", ":", ":=", "is") else CUES.get(word.strip("\"':=.,;()").lower(), 0)
 
@@ -161,20 +171,27 @@ def train_tagger(labelled: Iterable[tuple[str, str]], rounds: int = 150, rate: f
 
 
 class _Rows(dict):
-    """Row of the emission table, and cue, by word; words of one shape share a row."""
+    """Row of the emission table, and cue, by word; words of equal features share a row."""
 
     def __init__(self, model: Tagger):
-        self.model, self.table, self.by_shape = model, [], {}
+        self.model, self.table, self.by_features, self.by_shape = model, [], {}, {}
 
     def __missing__(self, word: str) -> int:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        shape = word.encode("utf-8", "surrogatepass").translate(SHAPES)[:256]
-        if shape not in self.by_shape:
-            self.by_shape[shape] = len(self.table)
-            self.table.append(self.model.shape[shape_features(shape)].sum(0))
-        self[word] = row = self.by_shape[shape] * N_CUES + cue_of(word)
-        return row
+        shape = word.encode("utf-8", "surrogatepass").translate(SHAPES)
+        row = self.by_shape.get(shape)
+        if row is None:
+            features = tuple(shape_features(shape))
+            row = self.by_features.get(features)
+            if row is None:
+                row = self.by_features[features] = len(self.table)
+                self.table.append(self.model.shape[list(features)].sum(0))
+        code = row * N_CUES + cue_of(word)
+        if len(word) <= CACHED_LENGTH:
+            for cache, name, value in ((self, word, code), (self.by_shape, shape, row)):
+                if len(cache) > CACHED_WORDS:
+                    cache.clear()
+                cache[name] = value
+        return code
 
 
 def viterbi(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
@@ -191,13 +208,37 @@ def viterbi(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
     return labels
 
 
-def secret_words(texts: list[str], rows: _Rows) -> list[np.ndarray]:
-    """For each text, the numbers of its words that the field labels as secrets."""
-    words = [text.split() for text in texts]
+def chain_labels(scores: np.ndarray, starts: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Best labels of chains that lie end to end; ``starts`` has the first row of each.
+
+    Where "other" leads by more than any neighbours can make up for, it is the label. The runs
+    between such words are decoded with "other" at their ends, which gives the best path of the
+    whole chain.
+    """
+    labels = np.zeros(len(scores), np.int8)
+    most = np.maximum(0, (moves - moves[:, :1]).max(0)) + np.maximum(0, (moves - moves[:1]).max(1))
+    unsettled = np.append((scores[:, :1] - scores < most).any(1), False)
+    edge = np.zeros(len(scores) + 1, bool)
+    edge[starts] = edge[-1] = True
+    at = np.flatnonzero(unsettled)
+    heads, tails = at[edge[at] | ~unsettled[at - 1]], at[edge[at + 1] | ~unsettled[at + 1]]
+    scores = scores.copy()
+    scores[heads[~edge[heads]]] += moves[0]
+    scores[tails[~edge[tails + 1]]] += moves[:, 0]
+    sizes = tails - heads + 1
+    for size in np.unique(sizes):
+        run = heads[sizes == size] + np.arange(size)[:, None]
+        labels[run] = viterbi(scores[run], moves)
+    return labels
+
+
+def tagged_words(texts: list[str], rows: _Rows) -> list[dict[int, str]]:
+    """For each text, the labels by number of its words that the field labels other than "other"."""
+    words = [_fields_apart(text).split() for text in texts]
     sizes = np.array([len(w) for w in words])
     codes = np.fromiter((row for own in words for row in map(rows.__getitem__, own)), np.int64, sizes.sum())
     if not len(codes):
-        return [np.zeros(0, int)] * len(texts)
+        return [{} for _ in texts]
     cues = np.concatenate([[0, 0], codes % N_CUES])
     first = np.cumsum(sizes) - sizes
     one, two = cues[1:-1].copy(), cues[:-2].copy()
@@ -205,19 +246,21 @@ def secret_words(texts: list[str], rows: _Rows) -> list[np.ndarray]:
     one[starts], two[starts] = 0, 0
     two[(first[sizes > 1] + 1)] = 0
     model = rows.model
-    scores = (np.array(rows.table)[codes // N_CUES] + model.cues[0, one] + model.cues[1, two]).astype(np.float32)
-    chains = -(-len(codes) // CHAIN)
-    padded = np.zeros((chains * CHAIN, len(LABELS)), np.float32)
-    padded[: len(codes)] = scores
-    labels = viterbi(np.ascontiguousarray(padded.reshape(chains, CHAIN, -1).transpose(1, 0, 2)), model.moves.astype(np.float32))
-    found = np.flatnonzero(labels.T.reshape(-1)[: len(codes)] == LABELS.index(SECRET))
-    return [found[slice(*np.searchsorted(found, (a, a + n)))] - a for a, n in zip(first, sizes)]
+    labels = chain_labels(np.array(rows.table)[codes // N_CUES] + model.cues[0, one] + model.cues[1, two], starts, model.moves)
+    found = np.flatnonzero(labels)
+    own = [found[slice(*np.searchsorted(found, (a, a + n)))] for a, n in zip(first, sizes)]
+    return [{int(i - a): LABELS[labels[i]] for i in numbers} for a, numbers in zip(first, own)]
+
+
+def secret_words(texts: list[str], rows: _Rows) -> list[np.ndarray]:
+    """For each text, the numbers of its words that the field labels as secrets."""
+    return [np.array([i for i, kind in tags.items() if kind == SECRET], int) for tags in tagged_words(texts, rows)]
 
 
 def _secret_spans(text: str, numbers: np.ndarray, taken: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
     """Spans of the numbered words without the marks around them, where no other span lies."""
     wanted = set(numbers.tolist())
-    for i, word in enumerate(re.finditer(r"\S+", text)):
+    for i, word in enumerate(re.finditer(r"\S+", _fields_apart(text))):
         if i in wanted:
             core = re.search(r"[^\W_](?:.*[^\W_])?", word[0].rpartition("=")[2].rpartition(":")[2] or word[0])
             if core:

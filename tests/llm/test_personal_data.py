@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from equitylake.llm.labelled_words import labelled_lines
-from equitylake.llm.personal_data import LABELS, find_personal_data, passes_luhn, pattern_spans, train_tagger, viterbi
+from equitylake.llm.personal_data import LABELS, chain_labels, find_personal_data, passes_luhn, pattern_spans, train_tagger, viterbi
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -74,6 +74,30 @@ def test_documents(spark, tagger):
     assert find_personal_data(docs.limit(0), tagger).count() == 0
 
 
+def found(spark, tagger, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = {r.doc_id: r.spans for r in find_personal_data(docs, tagger).collect()}
+    spans = [[s.split(":") for s in rows[i].split(",") if s] for i in range(len(texts))]
+    return [[(kind, text[int(a) : int(b)]) for kind, a, b in own] for text, own in zip(texts, spans)]
+
+
+def test_keys_late_in_long_words(spark, tagger):
+    key = "c0ffee11d00d22beef33cafe44face55b00c66ad"
+    texts = [f"see https://example.com/{'path/' * 70}?id=5&token={key}&x=1", '{"user":"jane","note":"' + "a-b-" * 80 + f'","api_key":"{key}","n":1}}']
+    assert found(spark, tagger, texts) == [[("secret", key)]] * 2
+
+
+def test_chains_are_decoded_whole():
+    rng = np.random.default_rng(3)
+    for scale in (0.5, 2, 6):
+        moves, sizes = rng.normal(size=(6, 6)), [1, 200, 2, 65, 131]
+        scores = rng.normal(size=(sum(sizes), 6)) * scale
+        scores[:, 0] += scale
+        starts = np.cumsum([0, *sizes[:-1]])
+        want = [viterbi(scores[a : a + n, None], moves)[:, 0] for a, n in zip(starts, sizes)]
+        assert chain_labels(scores, starts, moves).tolist() == np.concatenate(want).tolist()
+
+
 def test_held_out_secrets(tagger):
     """Leave-a-third-out: the field finds most secrets of lines it wasn't trained on and few others."""
     from equitylake.llm.personal_data import _Rows, secret_words
