@@ -1,4 +1,4 @@
-"""A small labelled table for the secret finder. Every address, number and credential is made up.
+"""A small labelled table for the personal data finder. Every address, number and credential is made up.
 
 In ``LINES`` a word to label is followed by a tilde and the first letter of its label:
 e-mail, ip, card, phone or secret.
@@ -29,6 +29,29 @@ pay with 4111111111111111~c today
 card 5500005555555559~c was refused
 call +1~p (212)~p 555-0143~p now
 phone +49~p 30~p 5550199~p in the office
+call +1~p (646)~p 555-0122~p 203.0.113.9~i and wait
+her number +1~p (305)~p 555-0170~p 198.51.100.23~i was in the log
+call (212)~p 555-0143~p after nine
+phone: 212-555-0188~p or write
+his phone is 030~p 5550123~p in Berlin
+ring 415-555-0110~p or 415-555-0111~p at night
+fax (030)~p 555-0190,~p ask for Ann
+my phone is 718-555-0164~p at home
+tel. 0171~p 5550142~p from nine to five
+her mobile 0151-5550137~p is off
+call 312.555.0119~p or wait
+card 371449635398431~c was charged
+the server fe80::1c2d:3e4f:17~i is slow
+cards 4012888888881881~c 5105105105105100~c were used
+card 4111~c 1111~c 1111~c 1111~c is valid
+the host 2001:db8::17~i is down
+from 2001:db8:0:1:a1b2:c3d4:e5f6:17~i came nothing
+reach me at max.muster@example.net~e or there
+the years 1990-1995 and 2001-2010 were good
+pages 100-200 and 1,200 of 3,400 (12) were lost
+on 2023-11-05 12:30:45 the run 555-17 ended
+isbn 978-0-306-40615-7 costs (20) euros
+there were 1200 3400 5600 and 7800 in the table
 the token of their esteem was a small gift.
 a key is a key and a secret is no secret
 the password is never written here

@@ -1,14 +1,16 @@
-"""Personal data in text: exact patterns, and a conditional random field for secrets.
+"""Personal data in text: exact patterns, and a conditional random field for what they miss.
 
 E-mail addresses, IP addresses, card numbers and phone numbers have forms that patterns and check
-digits settle. Passwords, keys and tokens have none; a linear-chain conditional random field finds
-them by the shape of a word (its letters, digits and marks) and by the words before it. It is
-trained on a small labelled table and decoded by Viterbi over each document as a whole.
+digits settle. Passwords, keys and tokens have none, and numbers that run into each other or lack a
+plus escape the patterns; a linear-chain conditional random field finds them by the shape of a word
+(its letters, digits and marks) and by the words before it. It is trained on a small labelled table
+and decoded by Viterbi over each document as a whole.
 """
 
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -70,8 +72,8 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-#: Words that announce a secret, in lower case without marks.
-CUES = {w: i for i, w in enumerate("token secret password passwd pwd key apikey api_key access_key secret_key credential bearer passphrase passwort contraseña".split(), 1)}
+#: Words that announce a secret, a phone or card number or an address, in lower case without marks.
+CUES = {w: i for i, w in enumerate("token secret password passwd pwd key apikey api_key access_key secret_key credential bearer passphrase passwort contraseña phone tel telephone telefon téléphone teléfono mobile fax call card karte carte tarjeta host server ip".split(), 1)}
 ASSIGN = len(CUES) + 1
 N_CUES = ASSIGN + 1
 SHAPES = bytes(ord("d") if chr(b).isdigit() and b < 128 else ord("X") if 65 <= b <= 90 else ord("x") if b >= 128 or 97 <= b <= 122 else b for b in range(256))
@@ -257,17 +259,54 @@ def secret_words(texts: list[str], rows: _Rows) -> list[np.ndarray]:
     return [np.array([i for i, kind in tags.items() if kind == SECRET], int) for tags in tagged_words(texts, rows)]
 
 
-def _secret_spans(text: str, numbers: np.ndarray, taken: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
-    """Spans of the numbered words without the marks around them, where no other span lies."""
-    wanted = set(numbers.tolist())
-    for i, word in enumerate(re.finditer(r"\S+", _fields_apart(text))):
-        if i in wanted:
+def _is_address(text: str) -> bool:
+    try:
+        return bool(ipaddress.ip_address(text))
+    except ValueError:
+        return False
+
+
+#: Per patterned kind: the most words it takes, what to keep of them, and the test it must pass.
+FORMS = {
+    "email": (1, re.compile(r"[^\s<>()\[\]\"',;:]+@[^\s<>()\[\]\"',;:]*\w"), lambda s: True),
+    "ip": (1, re.compile(r"[0-9A-Fa-f:.]*[0-9A-Fa-f:]"), _is_address),
+    "card": (19, re.compile(r"[0-9][0-9\s./-]*[0-9]"), lambda s: 13 <= len(d := NOT_DIGIT.sub("", s)) <= 19 and passes_luhn(d)),
+    "phone": (15, re.compile(r"\+?\(?[0-9][0-9\s()./-]*[0-9]"), lambda s: 7 <= len(NOT_DIGIT.sub("", s)) <= 15),
+}
+
+
+def _numbered_spans(text: str, kind: str, words: list[tuple[int, int]]) -> Iterator[tuple[str, int, int]]:
+    """Spans of one patterned kind in adjoining words: from the left, the most words that pass its test."""
+    (most, form, passes), at = FORMS[kind], 0
+    while at < len(words):
+        for stop in range(min(len(words), at + most), at, -1):
+            core = form.search(text, words[at][0], words[stop - 1][1])
+            if core and passes(core[0]):
+                yield kind, *core.span()
+                at = stop - 1
+                break
+        at += 1
+
+
+def field_spans(text: str, tags: dict[int, str], taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Spans of the tagged words without the marks around them, where no span of ``taken`` lies, by kind and start."""
+    free = lambda start, end: all(end <= a or b <= start for _, a, b in taken)
+    runs, secrets, last = [], [], None
+    for i, word in enumerate(re.finditer(r"\S+", _fields_apart(text)) if tags else ()):
+        kind = tags.get(i)
+        if kind == SECRET:
             core = re.search(r"[^\W_](?:.*[^\W_])?", word[0].rpartition("=")[2].rpartition(":")[2] or word[0])
             if core:
                 start = word.start() + word[0].rfind(core[0])
-                end = start + len(core[0])
-                if all(end <= a or b <= start for _, a, b in taken):
-                    yield SECRET, start, end
+                if free(start, start + len(core[0])):
+                    secrets.append((SECRET, start, start + len(core[0])))
+        elif kind and free(*word.span()):
+            if last != (i - 1, kind):
+                runs.append((kind, []))
+            runs[-1][1].append(word.span())
+            last = i, kind
+    found = [span for kind, words in runs for span in _numbered_spans(text, kind, words)]
+    return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1])) + secrets
 
 
 def _joined(spans: Iterable[tuple[str, int, int]]) -> str:
@@ -279,10 +318,10 @@ _rows: dict[int, _Rows] = {}
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: id, the number of spans of each patterned kind, ``pattern_sha256`` of these spans
-    and ``spans``, all of them with the secrets last.
+    and ``spans``: these, then those that only the field finds, with the secrets last.
 
     A span is written ``kind:start:end`` in code points, the end exclusive; spans are joined by
-    commas, by kind and then start. Null texts are empty and have none.
+    commas, in both parts by kind and then start. Null texts are empty and have none.
     """
     shared, key = docs.sparkSession.sparkContext.broadcast(tagger), hash(tagger.shape.tobytes())
     schema = ", ".join(f"n_{kind} long" for kind in KINDS) + ", pattern_sha256 string, spans string"
@@ -290,11 +329,11 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id",
     def describe(texts: list[str]) -> Iterator[tuple]:
         if key not in _rows:
             _rows[key] = _Rows(shared.value)
-        for text, secrets in zip(texts, secret_words(texts, _rows[key])):
+        for text, tags in zip(texts, tagged_words(texts, _rows[key])):
             spans = pattern_spans(text)
             digest = hashlib.sha256(_joined(spans).encode()).hexdigest()
             counts = [sum(s[0] == kind for s in spans) for kind in KINDS]
-            yield *counts, digest, _joined(spans + list(_secret_spans(text, secrets, spans)) if len(secrets) else spans)
+            yield *counts, digest, _joined(spans + field_spans(text, tags, spans))
 
     @F.pandas_udf(schema)
     def find(texts: pd.Series) -> pd.DataFrame:

@@ -81,6 +81,17 @@ def found(spark, tagger, texts):
     return [[(kind, text[int(a) : int(b)]) for kind, a, b in own] for text, own in zip(texts, spans)]
 
 
+def test_field_adds_what_patterns_miss(spark, tagger):
+    texts = [
+        "see +1 (826) 555-0181 190.137.223.204 now", "paid by 4111111111111111 5500005555555559 today", "call me (917) 555-0133 tonight",
+        "my phone 646-555-0172 is off", "on 2022-03-04 at 10:45:12 we met, 1914-1918 was war",
+    ]
+    assert found(spark, tagger, texts) == [
+        [("ip", "190.137.223.204"), ("phone", "+1 (826) 555-0181")], [("card", "4111111111111111"), ("card", "5500005555555559")],
+        [("phone", "(917) 555-0133")], [("phone", "646-555-0172")], [],
+    ]
+
+
 def test_keys_late_in_long_words(spark, tagger):
     key = "c0ffee11d00d22beef33cafe44face55b00c66ad"
     texts = [f"see https://example.com/{'path/' * 70}?id=5&token={key}&x=1", '{"user":"jane","note":"' + "a-b-" * 80 + f'","api_key":"{key}","n":1}}']
