@@ -1,7 +1,7 @@
 """Finding benchmark items in documents: SimHash over item-sized windows, then exact similarity.
 
 Words are runs of letters and digits, lower-cased; shingles are five words, or a whole item that
-is shorter. A window is as long as an item. It is fingerprinted when enough of its shingles are
+is shorter. A window is as long as an item, or the whole text if that is shorter. It is fingerprinted when enough of its shingles are
 in items of its size for the required similarity to be possible at all. A multi-index of the items'
 fingerprints finds every item within the radius: of eight byte blocks, one must lie within an
 eighth of it. The weighted-shingle similarity of window and item decides.
@@ -9,6 +9,7 @@ eighth of it. The weighted-shingle similarity of window and item decides.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
@@ -25,7 +26,8 @@ SHINGLE_WORDS = 5
 RADIUS = 23
 #: Items indexed and broadcast at once; a larger benchmark takes several passes.
 ITEMS_PER_PASS = 10_000
-#: ASCII bytes other than letters and digits separate words.
+#: Characters other than letters and digits separate words: those outside ASCII, and ASCII bytes.
+OTHER_MARKS = re.compile(r"[^\w\x00-\x7f]")
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 BITS_SET = np.array([bin(b).count("1") for b in range(256)], np.uint8)
 #: Odd multipliers that hash the word codes of a shingle, and one that spreads the sum.
@@ -33,7 +35,10 @@ MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, SHINGLE_WORDS, np.uint
 
 
 def words_of(text: str) -> list[bytes]:
-    return text.lower().encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
+    text = text.lower()
+    if not text.isascii():
+        text = OTHER_MARKS.sub(" ", text)
+    return text.encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
 
 
 def _shingles(codes: np.ndarray, width: int) -> np.ndarray:
@@ -89,20 +94,21 @@ class ItemIndex:
             hits = np.flatnonzero(_among(shingles, known))
             for size in self.sizes if len(hits) else ():
                 n = size - width + 1
-                if min(SHINGLE_WORDS, size) != width or n > len(shingles):
+                held = min(n, len(shingles))
+                if min(SHINGLE_WORDS, size) != width or held < similarity * n or not held:
                     continue
                 own_hits = hits[_among(shingles[hits], self.sizes[size][-1])]
                 if len(own_hits) < similarity * n:
                     continue
                 count = np.cumsum(np.bincount(own_hits + 1, minlength=len(shingles) + 1))
-                for start in np.flatnonzero(count[n:] - count[:-n] >= similarity * n).tolist():
-                    own = shingles[start : start + n]
-                    window = np.packbits(2 * _bits(own).sum(0, dtype=int) > n, bitorder="little")
+                for start in np.flatnonzero(count[held:] - count[:-held] >= similarity * n).tolist():
+                    own = shingles[start : start + held]
+                    window = np.packbits(2 * _bits(own).sum(0, dtype=int) > held, bitorder="little")
                     for item_id, item in self.candidates(size, window):
                         common = (Counter(own.tolist()) & Counter(item.tolist())).total()
-                        value = common / (2 * n - common)
+                        value = common / (held + n - common)
                         if value >= similarity and value > best.get(item_id, (0, 0, 0.0))[2]:
-                            best[item_id] = start, size, value
+                            best[item_id] = start, min(size, len(words)), value
         return [(item, *found) for item, found in best.items()]
 
 

@@ -42,6 +42,20 @@ def test_equals_brute_force(spark):
     assert got == want and len(want) > 40
 
 
+def test_texts_shorter_than_the_item(spark):
+    item = prose(40, 1)
+    texts = [item[3:], item[:-2], item[:30], item[:4], []]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = benchmark_matches(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words, round(r.similarity, 9)) for r in got) == [
+        (i, 0, len(texts[i]), round(similarity(texts[i], item), 9)) for i in (0, 1)
+    ]
+
+
+def test_every_mark_separates_words():
+    assert words_of("Été\u00a0“so–called” naïve_x…ß٣") == [w.encode() for w in "été so called naïve x ß٣".split()]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some text")], "item_id long, text string")
