@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 from equitylake.llm.common import text_or_empty
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head title script style template noscript iframe object svg math audio video canvas datalist".split())
+UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas datalist".split())
+#: Parts of drawings and formulas that describe or define and aren't shown in place.
+UNSEEN_IN = {"svg": frozenset("desc metadata defs symbol".split()), "math": frozenset(("annotation", "annotation-xml"))}
+#: What may stand in a head; anything else ends it.
+IN_HEAD = frozenset("title meta link base style script noscript template noframes basefont bgsound".split())
 #: Blocks set off by an empty line, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = SPACED | frozenset(
@@ -94,17 +98,25 @@ class PageRenderer(HTMLParser):
     def hidden(self) -> bool:
         return bool(self.open) and self.open[-1].hidden
 
+    def _leave_head(self) -> None:
+        if self.open and self.open[-1].tag == "head":
+            self._end(self.open.pop())
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._leave_head()
         if tag in CLOSES_PARAGRAPH and self.counts.get("p"):
             self._close({"p"}, {"td", "th", "table", "li"})
         if tag in IMPLIED_END:
             self._close(*IMPLIED_END[tag])
         given = dict(attrs)
-        hidden = self.hidden or tag in UNSEEN or "hidden" in given or bool(HIDING_STYLE.search(given.get("style") or ""))
+        hidden = self.hidden or tag in UNSEEN or self._describes(tag) or "hidden" in given or bool(HIDING_STYLE.search(given.get("style") or ""))
         flow = self.flows[-1]
         if not hidden:
             if tag == "br":
                 flow.breaks += 1
+            elif tag == "text" and self.counts.get("svg"):
+                flow.space = True
             elif tag in BLOCKS:
                 flow.line(2 if tag in SPACED and not (tag in ("ul", "ol") and self.counts.get("li")) else 1)
         if tag in VOID:
@@ -130,6 +142,9 @@ class PageRenderer(HTMLParser):
         elif tag == "pre":
             self.pre += 1
 
+    def _describes(self, tag: str) -> bool:
+        return any(tag in tags and self.counts.get(outer) for outer, tags in UNSEEN_IN.items())
+
     def _table(self) -> _Element | None:
         return next((e for e in reversed(self.open) if e.rows is not None), None) if self.tables else None
 
@@ -169,10 +184,14 @@ class PageRenderer(HTMLParser):
             self.flows[-1].add(_aligned([r for r in element.rows if any(r)]), keep=True)
         elif element.tag == "pre":
             self.pre -= 1
+        elif element.tag == "text" and self.counts.get("svg"):
+            self.flows[-1].space = True
         if element.tag in BLOCKS:
             self.flows[-1].line(2 if element.tag in SPACED and not (element.tag in ("ul", "ol") and self.counts.get("li")) else 1)
 
     def handle_data(self, data):
+        if data.strip():
+            self._leave_head()
         if not self.hidden:
             self.flows[-1].add(data, keep=bool(self.pre) and bool(data.strip()))
 

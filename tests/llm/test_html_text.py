@@ -10,6 +10,11 @@ CASES = {
     "<table><tr><td>a<br>b<td>c<tr><td><table><tr><td>in<td>ner</table><td>d</table>": "a        c\nb\nin  ner  d",
     "<p>seen<p hidden>no<div style='Display : none'>no<p>no</div><script>var x='</p>'</script><p>end<!-- no -->": "seen\n\nend",
     "<head><title>no</title><style>p{}</style></head><body>yes &amp; &eacute;": "yes & é",
+    "<head><title>no</title><meta charset=utf-8><div>yes</div>": "yes",
+    "<html><head><link href=x>\n<script>no</script>plain <b>text</b>": "plain text",
+    "<head><noscript><p>no</p></noscript><template><p>no</template></head><p>yes": "yes",
+    "a<svg><title>no</title><desc>no</desc><text>Jan</text><text>Feb</text></svg>b": "a Jan Feb b",
+    "<math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></semantics></math>": "x=1",
     "<pre>a\n  b</pre>c": "a\n  b\n\nc",
     "</div></table><td>loose</td> <li>item": "loose\n- item",
     "no tags < at all": "no tags < at all",
