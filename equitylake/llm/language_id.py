@@ -26,8 +26,12 @@ UNDETERMINED = "und"
 #: Characters a lane reads, and characters coded at once.
 LANE = 256
 BLOCK_CHARS = 2_000_000
-#: Character classes: the padding, the gap, any rarer letter, then the frequent letters.
+#: Character classes: the padding, the gap, any letter that no labelled text has, then the learned letters.
 PAD, GAP, RARE, N_CLASSES = 0, 1, 2, 64
+#: Where there are more letters than classes, the rarer ones are spelled: a first class and one or
+#: more further ones, each out of this many. Four classes spell more letters than Unicode has.
+DIGITS = 20
+FURTHER, FIRST = N_CLASSES - DIGITS, N_CLASSES - 2 * DIGITS
 #: Counts, in the high bits of a transition, the phrases it ends.
 CUT_BIT = 28
 CUT = 1 << CUT_BIT
@@ -35,7 +39,8 @@ CUT = 1 << CUT_BIT
 
 @dataclass
 class LanguageModel:
-    """Names in ascending order; the class of each code point; per language its closed
+    """Names in ascending order; the class of each code point, or its
+    classes padded to one length; per language its closed
     transition table (next row offset by row offset and class) and the bits a phrase costs."""
 
     languages: list[str]
@@ -47,6 +52,8 @@ class LanguageModel:
 def _codes(text: str, classes: np.ndarray) -> np.ndarray:
     """Character classes of lower-cased text, runs of gaps reduced to one."""
     codes = classes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
+    if codes.ndim > 1:
+        codes = codes[codes != PAD]
     keep = codes != GAP
     keep[1:] |= codes[:-1] != GAP
     return codes[keep]
@@ -88,6 +95,21 @@ def suffix_table(codes: np.ndarray) -> np.ndarray:
     return table.astype(np.int32).ravel()
 
 
+def letter_classes(letters: list[str]) -> np.ndarray:
+    """Classes of every code point, given the learned letters from the most frequent on; no two of these share theirs."""
+    classes = np.fromiter((RARE if chr(c).isalpha() else GAP for c in range(0x110000)), np.uint8, 0x110000)
+    single = len(letters) if len(letters) < N_CLASSES - RARE else FIRST - RARE - 1
+    for i, letter in enumerate(sorted(letters[:single]), RARE + 1):
+        classes[ord(letter)] = i
+    spelled = np.array([ord(letter) for letter in sorted(letters[single:])], np.int64)
+    if not len(spelled):
+        return classes
+    width = next(n for n in (2, 3, 4) if DIGITS**n >= len(spelled))
+    classes = np.pad(classes[:, None], ((0, 0), (0, width - 1)), constant_values=PAD)
+    classes[spelled] = np.stack(np.unravel_index(np.arange(len(spelled)), (DIGITS,) * width), 1) + [FIRST, *[FURTHER] * (width - 1)]
+    return classes
+
+
 def learn_languages(
     labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", excerpts: int = 120, excerpt_chars: int = 250, seed: int = 7
 ) -> LanguageModel:
@@ -104,9 +126,7 @@ def learn_languages(
         texts.setdefault(lang, []).append(text.lower())
     joined = {lang: "\n".join(sorted(texts[lang])) for lang in sorted(texts)}
     letters = Counter(c for text in joined.values() for c in text if c.isalpha())
-    classes = np.fromiter((RARE if chr(c).isalpha() else GAP for c in range(0x110000)), np.uint8, 0x110000)
-    for i, (letter, _) in enumerate(sorted(letters.most_common(N_CLASSES - RARE - 1)), RARE + 1):
-        classes[ord(letter)] = i
+    classes = letter_classes([letter for letter, _ in letters.most_common()])
     coded = {lang: _codes(text, classes) for lang, text in joined.items()}
     coded = {lang: codes for lang, codes in coded.items() if (codes != GAP).any()}
     return LanguageModel(list(coded), classes, [suffix_table(c) for c in coded.values()], [float(np.log2(1 + len(c))) for c in coded.values()])

@@ -1,6 +1,6 @@
 import random
 
-from equitylake.llm.language_id import GAP, identify_languages, learn_languages, suffix_table, _codes, _phrases
+from equitylake.llm.language_id import GAP, identify_languages, learn_languages, letter_classes, suffix_table, _codes, _phrases
 
 WORDS = {"aa": "the of and with that from this there".split(), "bb": "der die und mit nicht schon über ein".split()}
 
@@ -39,6 +39,26 @@ def test_predictions(spark):
     assert by_id[7].lang_pred in WORDS and all(0 <= r.score <= 1 for r in got)
 
 
+def test_many_scripts(spark):
+    """Invented words in letters of their own: two small alphabets, and two languages of 400 signs each."""
+    signs = {"latin": range(97, 123), "cyrillic": range(0x430, 0x450), "first": range(0x4E00, 0x4F90), "second": range(0x5000, 0x5190)}
+
+    def text(lang, seed):
+        rng = random.Random(seed)
+        return "".join(chr(rng.choice(signs[lang])) + " " * (rng.random() < 0.2) for _ in range(200))
+
+    model = learn_languages(spark.createDataFrame([(lang, text(lang, i)) for i in range(20) for lang in signs], "lang string, text string"))
+    docs = spark.createDataFrame([(lang, text(lang, 100 + i)) for i in range(5) for lang in signs], "want string, text string")
+    assert all(r.lang_pred == r.want for r in identify_languages(docs, model).collect())
+
+
+def test_no_two_letters_share_classes():
+    for n in (61, 62, 400, 9000):
+        letters = [chr(c) for c in range(0x4E00, 0x4E00 + n)]
+        classes = letter_classes(letters)
+        assert len({_codes(c, classes).tobytes() for c in letters + ["a", "."]}) == n + 2
+
+
 def test_nothing_learned(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     model = learn_languages(empty)
