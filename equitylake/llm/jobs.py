@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equitylake.llm.common import read_table, tokenizer_file
+from equitylake.llm.collocations import find_collocations
 from equitylake.llm.decontamination import benchmark_matches
 from equitylake.llm.exact_dedup import exact_duplicates
 from equitylake.llm.html_text import extract_text
@@ -87,3 +88,8 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Personal data and secrets in every document."""
     found = find_personal_data(read_table(spark, base, "documents"), train_tagger(labelled_lines()))
     return found.withColumnRenamed("pattern_sha256", "base_sha256")
+
+
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in each language of the documents."""
+    return find_collocations(read_table(spark, base, "documents"))
