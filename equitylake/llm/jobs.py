@@ -10,6 +10,7 @@ from equitylake.llm.collocations import find_collocations
 from equitylake.llm.decontamination import benchmark_matches
 from equitylake.llm.exact_dedup import exact_duplicates
 from equitylake.llm.html_text import extract_text
+from equitylake.llm.jaccard_join import similar_documents
 from equitylake.llm.labelled_words import labelled_lines
 from equitylake.llm.language_id import identify_languages, learn_languages
 from equitylake.llm.personal_data import find_personal_data, train_tagger
@@ -93,3 +94,8 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
 def collocations(spark: SparkSession, base: str) -> DataFrame:
     """The 2,000 strongest phrases of two to five words in each language of the documents."""
     return find_collocations(read_table(spark, base, "documents"))
+
+
+def jaccard_links(spark: SparkSession, base: str) -> DataFrame:
+    """Documents joined by a Jaccard similarity of 0.9 or more between their three-word shingles."""
+    return similar_documents(read_table(spark, base, "documents"), min_percent=90, shingle_words=3)
