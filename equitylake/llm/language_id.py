@@ -5,8 +5,8 @@ text through the automaton cuts it into phrases, each the longest that occurs in
 labelled text. Related text needs few phrases, foreign text many. Letters are lower-cased
 and everything else counts as one gap between words, so marks and digits carry no weight.
 
-Texts are read in parallel lanes of fixed length, each lane starting a new phrase; every
-character of every text is read.
+Texts are read in parallel lanes of fixed length. A lane first reads the characters before it, without
+counting, so that it enters its own in the middle of a phrase as one single reading would.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from equitylake.llm.common import text_or_empty
 
 UNDETERMINED = "und"
-#: Characters a lane reads, and characters coded at once.
-LANE = 256
+#: Characters a lane counts, those before them that it also reads, and characters coded at once.
+LANE, RUN_IN = 256, 64
 BLOCK_CHARS = 2_000_000
 #: Character classes: the padding, the gap, any letter that no labelled text has, then the learned letters.
 PAD, GAP, RARE, N_CLASSES = 0, 1, 2, 64
@@ -132,26 +132,33 @@ def learn_languages(
     return LanguageModel(list(coded), classes, [suffix_table(c) for c in coded.values()], [float(np.log2(1 + len(c))) for c in coded.values()])
 
 
-def _phrases(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Phrases per lane; ``codes`` has one column a lane."""
+def _phrases(codes: np.ndarray, table: np.ndarray, run_in: int = 0) -> np.ndarray:
+    """Phrases that end in each lane after its ``run_in``, and the one it leaves open in a last row; ``codes`` has one column a lane."""
     state, count = np.zeros(codes.shape[1], np.int32), np.zeros(codes.shape[1], np.int32)
-    for step in codes:
+    for i, step in enumerate(codes):
         state = table[state + step]
-        count += state >> CUT_BIT
+        if i >= run_in:
+            count += state >> CUT_BIT
         state &= CUT - 1
-    return count + (state > 0)
+    return np.stack([count, state > 0])
 
 
 def _predict(texts: list[str], model: LanguageModel) -> Iterator[tuple[str, float]]:
+    if not texts:
+        return
     coded = [_codes(t.lower(), model.classes) for t in texts]
-    lanes = np.array([-(-len(c) // LANE) for c in coded])
-    grid = np.zeros((max(1, lanes.sum()), LANE), np.uint8)
-    first = np.cumsum(lanes) - lanes
-    for at, codes in zip(first, coded):
-        grid.reshape(-1)[at * LANE : at * LANE + len(codes)] = codes
+    lanes = np.array([max(1, -(-len(c) // LANE)) for c in coded])
+    grid = np.zeros((lanes.sum(), RUN_IN + LANE), np.uint8)
+    last = np.cumsum(lanes) - 1
+    for at, n, codes in zip(last, lanes, coded):
+        padded = np.zeros(RUN_IN + n * LANE, np.uint8)
+        padded[RUN_IN : RUN_IN + len(codes)] = codes
+        grid[at - n + 1 : at + 1] = np.lib.stride_tricks.sliding_window_view(padded, RUN_IN + LANE)[::LANE]
     steps = np.ascontiguousarray(grid.T)
-    totals = [np.concatenate([[0], np.cumsum(_phrases(steps, table))]) for table in model.tables]
-    costs = np.array([(t[first + lanes] - t[first]) * bits for t, bits in zip(totals, model.phrase_bits)]).reshape(len(totals), len(texts))
+    costs = np.empty((len(model.tables), len(texts)))
+    for i, (table, bits) in enumerate(zip(model.tables, model.phrase_bits)):
+        ended, open_ = _phrases(steps, table, RUN_IN)
+        costs[i] = (np.add.reduceat(ended, last - lanes + 1) + open_[last]) * bits
     for codes, cost in zip(coded, costs.T):
         if not len(cost) or not (codes > GAP).any():
             yield UNDETERMINED, 0.0

@@ -237,7 +237,7 @@ def chain_labels(scores: np.ndarray, starts: np.ndarray, moves: np.ndarray) -> n
 def tagged_words(texts: list[str], rows: _Rows) -> list[dict[int, str]]:
     """For each text, the labels by number of its words that the field labels other than "other"."""
     words = [_fields_apart(text).split() for text in texts]
-    sizes = np.array([len(w) for w in words])
+    sizes = np.array([len(w) for w in words], np.int64)
     codes = np.fromiter((row for own in words for row in map(rows.__getitem__, own)), np.int64, sizes.sum())
     if not len(codes):
         return [{} for _ in texts]
@@ -321,7 +321,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id",
     and ``spans``: these, then those that only the field finds, with the secrets last.
 
     A span is written ``kind:start:end`` in code points, the end exclusive; spans are joined by
-    commas, in both parts by kind and then start. Null texts are empty and have none.
+    commas, in both parts by kind and then start. Null texts are empty and have none. Repeated
+    rows get equal results; an empty table gives an empty one.
     """
     shared, key = docs.sparkSession.sparkContext.broadcast(tagger), hash(tagger.shape.tobytes())
     schema = ", ".join(f"n_{kind} long" for kind in KINDS) + ", pattern_sha256 string, spans string"

@@ -26,7 +26,7 @@ def test_phrases_equal_longest_matches(spark):
     for seed in range(5):
         known, text = rows[0][1], prose("bb", 12, seed)[:200]
         codes = _codes(text, model.classes)
-        assert _phrases(codes[:, None], suffix_table(_codes(known, model.classes)))[0] == plain_phrases(text, known)
+        assert _phrases(codes[:, None], suffix_table(_codes(known, model.classes))).sum() == plain_phrases(text, known)
 
 
 def test_predictions(spark):
@@ -39,6 +39,23 @@ def test_predictions(spark):
     assert by_id[7].lang_pred in WORDS and all(0 <= r.score <= 1 for r in got)
 
 
+def test_text_that_fills_a_block(spark, monkeypatch):
+    monkeypatch.setattr("equitylake.llm.language_id.BLOCK_CHARS", 2000)
+    rows = [(lang, prose(lang, 50, i)) for i in range(20) for lang in WORDS]
+    model = learn_languages(spark.createDataFrame(rows, "lang string, text string"))
+    got = identify_languages(spark.createDataFrame([("short",), (prose("bb", 3000, 5),)], "text string").coalesce(1), model)
+    assert [r.lang_pred for r in got.collect()][1:] == ["bb"]
+
+
+def test_lanes_count_like_one_reading(spark):
+    rows = [("aa", prose("aa", 400, 1)), ("bb", prose("bb", 400, 2))]
+    model = learn_languages(spark.createDataFrame(rows, "lang string, text string"), excerpt_chars=5000)
+    text = prose("bb", 4000, 3)
+    costs = [_phrases(_codes(text, model.classes)[:, None], table).sum() * bits for table, bits in zip(model.tables, model.phrase_bits)]
+    found = identify_languages(spark.createDataFrame([(text,)], "text string"), model).first()
+    assert abs(found.score - (1 - min(costs) / max(costs))) < 0.003
+
+
 def test_many_scripts(spark):
     """Invented words in letters of their own: two small alphabets, and two languages of 400 signs each."""
     signs = {"latin": range(97, 123), "cyrillic": range(0x430, 0x450), "first": range(0x4E00, 0x4F90), "second": range(0x5000, 0x5190)}

@@ -81,6 +81,12 @@ def found(spark, tagger, texts):
     return [[(kind, text[int(a) : int(b)]) for kind, a, b in own] for text, own in zip(texts, spans)]
 
 
+def test_text_that_fills_a_block(spark, tagger, monkeypatch):
+    monkeypatch.setattr("equitylake.llm.personal_data.BLOCK_WORDS", 100)
+    docs = spark.createDataFrame([(1, "short"), (2, "write to ann@example.org " * 60)], "doc_id int, text string").coalesce(1)
+    assert [r.n_email for r in find_personal_data(docs, tagger).collect()] == [0, 60]
+
+
 def test_field_adds_what_patterns_miss(spark, tagger):
     texts = [
         "see +1 (826) 555-0181 190.137.223.204 now", "paid by 4111111111111111 5500005555555559 today", "call me (917) 555-0133 tonight",
