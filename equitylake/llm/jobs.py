@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equitylake.llm.common import read_table, tokenizer_file
+from equitylake.llm.common import ASCII_WORD, read_table, staged, text_or_empty, tokenizer_file
 from equitylake.llm.collocations import find_collocations
 from equitylake.llm.decontamination import benchmark_matches
 from equitylake.llm.exact_dedup import exact_duplicates
@@ -16,7 +16,7 @@ from equitylake.llm.language_id import identify_languages, learn_languages
 from equitylake.llm.personal_data import find_personal_data, train_tagger
 from equitylake.llm.quality_model import learn_quality, score_quality
 from equitylake.llm.simhash import near_duplicates
-from equitylake.llm.source_mixing import plan_mix
+from equitylake.llm.source_mixing import draw_mix, plan_mix
 from equitylake.llm.token_counts import count_tokens
 from equitylake.llm.token_files import read_token_files, write_token_files
 from equitylake.session import new_run_dir
@@ -61,10 +61,14 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Words the training mix takes from every document, sources weighing 3, 1 and 2 in turn."""
-    planned = plan_mix(read_table(spark, base, "documents").select("doc_id", "text", "source"))
-    return planned.select(
-        "doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
-        F.col("mix_target").alias("target"), F.col("mix_taken").alias("taken"), F.col("mix_draws.shard").alias("shards"),
+    docs = read_table(spark, base, "documents")
+    size = F.regexp_count(text_or_empty("text"), F.lit(ASCII_WORD)).cast("long")
+    rows = staged(docs.select("doc_id", "source", size.alias("size")).withColumn("row", F.monotonically_increasing_id()), "document-sizes")
+    planned = staged(plan_mix(rows, size_col="size"), "mix-plan")
+    taken = draw_mix(planned).groupBy("row").agg(F.sum("size").alias("taken"))
+    return planned.join(taken, "row", "left").select(
+        "doc_id", "size", F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"),
+        F.coalesce("taken", F.lit(0)).alias("taken"), F.col("mix_draws.shard").alias("shards"),
     )
 
 

@@ -30,7 +30,9 @@ def test_mix_meets_its_targets(docs):
     got = plan_mix(docs, shards=5).toPandas()
     assert len(got) == 903 and (got.mix_taken <= 2 * got.mix_size).all()
     by_source = got.groupby("source", dropna=False).agg({"mix_taken": "sum", "mix_target": "first", "mix_source_size": "first", "mix_size": "sum"})
-    assert (by_source.mix_taken == by_source.mix_target.round()).all()
+    largest = got.groupby("source", dropna=False).mix_size.max()
+    assert ((by_source.mix_taken - by_source.mix_target).abs() <= largest / 2 + 1).all()
+    assert (got.mix_taken % got.mix_size.clip(lower=1) == 0).all()
     assert (by_source.mix_source_size == by_source.mix_size).all()
     assert by_source.mix_target.sum() == pytest.approx(1.5 * got.mix_size.sum())
     again = plan_mix(docs.repartition(7), shards=5).toPandas()
@@ -40,8 +42,9 @@ def test_mix_meets_its_targets(docs):
 
 def test_drawn_rows_hold_the_taken_words(docs):
     planned = plan_mix(docs, shards=5)
-    taken = Counter()
+    taken, texts = Counter(), {r.doc_id: r.text for r in docs.collect()}
     for r in draw_mix(planned).collect():
+        assert r.text == texts[r.doc_id]
         taken[r.doc_id] += len(r.text.split())
     want = Counter()
     for r in planned.collect():
