@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equitylake.functions.columns import finite, safe_div
-from equitylake.operators.features import FEATURES_V1, feature_matrix, technical_with_macro_v2
-from equitylake.operators.fundamentals import FUNDAMENTALS
-from equitylake.operators.indicators import TECHNICAL_V2
-from equitylake.operators.labels import CLASSES, forward_labels
-from equitylake.operators.macro import MACRO_V2
+from equitylake.operators.features import FEATURES_V1, as_of_statement, feature_matrix, technical_with_macro_v2
+from equitylake.operators.fundamentals import FUNDAMENTALS, fundamental_features
+from equitylake.operators.indicators import TECHNICAL_V2, technical_v2_columns
+from equitylake.operators.labels import CLASSES, forward_labels, with_forward_labels
+from equitylake.operators.macro import MACRO_V2, with_observed_changes
 
 KEY_COLUMNS = ["ticker", "date"]
 TARGET_COLUMNS = ["label", "forward_return_30d", "is_valid", "split"]
@@ -29,16 +29,16 @@ def _split(cut) -> Column:
 
 
 def training_set_v1(
-    bars: DataFrame, macro: DataFrame, statements: DataFrame, cut="2024-01-01", point_in_time: bool = False
+    bars: DataFrame, macro: DataFrame, statements: DataFrame, cut="2024-01-01", point_in_time: bool = False, carry_on: bool = False
 ) -> DataFrame:
     """First generation: feature matrix joined to valid labels; fundamentals carried
     forward per ticker; rows missing close, sma_20, rsi_14, interest_rate, inflation
     or label dropped; remaining fundamentals 0; split by ``date < cut``.
     Keeps ``statement_date`` so a bar repeated by the month join can be told apart.
-    ``point_in_time`` shows no statement before its own date, see ``feature_matrix``."""
-    fm = feature_matrix(bars, macro, statements, point_in_time)
-    labels = forward_labels(bars).where("is_valid").select("ticker", "date", "label", "forward_return_30d")
-    joined = fm.join(labels, KEY_COLUMNS)
+    ``point_in_time`` shows no statement before its own date and ``carry_on`` keeps bars after the
+    last macro observation, see ``feature_matrix``."""
+    labelled = with_forward_labels(bars)
+    joined = feature_matrix(labelled, macro, statements, point_in_time, carry_on, ("label", "forward_return_30d", "is_valid")).where("is_valid")
     w = Window.partitionBy("ticker").orderBy("date", "statement_date").rowsBetween(Window.unboundedPreceding, 0)
     filled = joined.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in FUNDAMENTALS})
     kept = filled.dropna(subset=["close", "sma_20", "rsi_14", "interest_rate", "inflation", "label"])
@@ -57,6 +57,16 @@ def training_set_v2(bars: DataFrame, macro: DataFrame, cut="2024-01-01", valid_o
     return joined.select(*KEY_COLUMNS, *FEATURES_V2, "label", "forward_return_30d", "is_valid", _split(cut).alias("split"))
 
 
+def point_in_time_set(bars: DataFrame, macro: DataFrame, statements: DataFrame, cut="2024-01-01") -> DataFrame:
+    """Valid labels with only what was known on each bar's date: the extended technical features, macro
+    levels with changes along their own observations, and the newest statement's growth figures.
+    Nothing is filled or dropped, and no later observation or statement changes a row."""
+    rows = technical_v2_columns(with_observed_changes(with_forward_labels(bars), macro)).where("is_valid")
+    rows = rows.select(*KEY_COLUMNS, *FEATURES_V2, "label", "forward_return_30d")
+    known = as_of_statement(rows, fundamental_features(statements))
+    return known.select(*KEY_COLUMNS, *FEATURES_V2, *FUNDAMENTALS, "label", "forward_return_30d", _split(cut).alias("split"))
+
+
 def feature_columns(df: DataFrame) -> list[str]:
     """Model inputs: every column but keys, targets and audit columns, in table order."""
     skip = set(KEY_COLUMNS + TARGET_COLUMNS + ["statement_date", "fold", "role", "__pos"])

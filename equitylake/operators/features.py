@@ -17,13 +17,13 @@ from equitylake.operators.macro import MACRO_V1, MACRO_V2, with_macro_v1, with_m
 FEATURES_V1 = ind.TECHNICAL_V1 + MACRO_V1 + FUNDAMENTALS
 
 
-def technical_with_macro_v1(bars: DataFrame, macro: DataFrame) -> DataFrame:
-    """technical_features and macro_features side by side, one row per bar."""
-    out = ind.technical_v1_columns(with_macro_v1(bars, macro))
-    return out.select("ticker", "date", *ind.TECHNICAL_V1, *MACRO_V1)
+def technical_with_macro_v1(bars: DataFrame, macro: DataFrame, carry_on: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """technical_features and macro_features side by side, one row per bar, and the bars' columns ``keep``."""
+    out = ind.technical_v1_columns(with_macro_v1(bars, macro, carry_on))
+    return out.select("ticker", "date", *ind.TECHNICAL_V1, *MACRO_V1, *keep)
 
 
-def _as_of_statement(rows: DataFrame, fundamentals: DataFrame) -> DataFrame:
+def as_of_statement(rows: DataFrame, fundamentals: DataFrame) -> DataFrame:
     """Each row with the newest fundamentals of its ticker dated on or before it. Both sides go
     through one window by ticker, so no pairs of rows and statements are formed."""
     known = fundamentals.select("ticker", "date", F.struct(*FUNDAMENTALS, F.col("date").alias("statement_date")).alias("__known"))
@@ -32,22 +32,25 @@ def _as_of_statement(rows: DataFrame, fundamentals: DataFrame) -> DataFrame:
     return both.withColumn("__known", newest).where("__row").select(*rows.columns, "__known.*")
 
 
-def feature_matrix(bars: DataFrame, macro: DataFrame, statements: DataFrame, point_in_time: bool = False) -> DataFrame:
+def feature_matrix(
+    bars: DataFrame, macro: DataFrame, statements: DataFrame, point_in_time: bool = False, carry_on: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """The 26 first-generation features per bar: technical and macro columns, left
     joined to every fundamentals row of the same ticker and calendar month (a month
     with two statements repeats the bar). Keeps the statement date for tie-breaks
     as ``statement_date``.
 
     The month join shows a statement to bars up to a month before its date. With
-    ``point_in_time`` each bar has the newest statement dated on or before it instead, once."""
+    ``point_in_time`` each bar has the newest statement dated on or before it instead, once.
+    ``carry_on`` keeps macro levels after their last observation; ``keep`` names further columns of the bars."""
     if point_in_time:
-        return _as_of_statement(technical_with_macro_v1(bars, macro), fundamental_features(statements))
-    tm = technical_with_macro_v1(bars, macro).withColumn("__month", F.trunc("date", "month"))
+        return as_of_statement(technical_with_macro_v1(bars, macro, carry_on, keep), fundamental_features(statements))
+    tm = technical_with_macro_v1(bars, macro, carry_on, keep).withColumn("__month", F.trunc("date", "month"))
     fund = fundamental_features(statements).select(
         "ticker", F.trunc("date", "month").alias("__month"), F.col("date").alias("statement_date"), *FUNDAMENTALS
     )
     return tm.join(fund, ["ticker", "__month"], "left").select(
-        "ticker", "date", *ind.TECHNICAL_V1, *MACRO_V1, *FUNDAMENTALS, "statement_date"
+        "ticker", "date", *ind.TECHNICAL_V1, *MACRO_V1, *FUNDAMENTALS, "statement_date", *keep
     )
 
 

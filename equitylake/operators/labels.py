@@ -23,18 +23,21 @@ def forward_labels(
     and on a zero close; thresholds are strict; a NULL return is HOLD with
     ``is_valid`` false. A ticker with h rows or fewer gives no rows.
     """
+    counted = bars.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("ticker")))
+    out = with_forward_labels(counted, horizon, buy_above, sell_below).where(F.col("__n") > horizon)
+    return out.select("ticker", "date", f"forward_return_{horizon}d", "label", "is_valid")
+
+
+def with_forward_labels(bars: DataFrame, horizon: int = 30, buy_above: float = 0.05, sell_below: float = -0.02) -> DataFrame:
+    """Bars with the label columns beside their own. The window is that of the indicators, so
+    features and labels of the same bars need no join and share one shuffle."""
     fr = f"forward_return_{horizon}d"
     ahead = F.lead("close", horizon).over(W())
-    out = bars.select(
-        "ticker",
-        "date",
-        safe_div(ahead - F.col("close"), "close").alias(fr),
-        F.count(F.lit(1)).over(Window.partitionBy("ticker")).alias("__n"),
-    ).where(F.col("__n") > horizon)
     label = (
         F.when(F.col(fr) > buy_above, F.lit("BUY")).when(F.col(fr) < sell_below, F.lit("SELL")).otherwise(F.lit("HOLD"))
     )
-    return out.select("ticker", "date", fr, label.alias("label"), F.col(fr).isNotNull().alias("is_valid"))
+    out = bars.withColumn(fr, safe_div(ahead - F.col("close"), "close"))
+    return out.withColumns({"label": label, "is_valid": F.col(fr).isNotNull()})
 
 
 def label_distribution(labels: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ safe; ``bounded_broadcast`` still checks the bound before hinting.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,23 +40,43 @@ def bounded_broadcast(df: DataFrame, indicators: int, date_col: str = "date", li
     return F.broadcast(df) if indicators * days <= limit else df
 
 
-def upsample_daily(macro: DataFrame, indicators: list[str] | None = None) -> DataFrame:
-    """Each indicator carried to every calendar day from its first to its last
-    observation, with the value of the latest observation on or before that day."""
+def upsample_daily(macro: DataFrame, indicators: list[str] | None = None, until: date | None = None) -> DataFrame:
+    """Each indicator carried to every calendar day from its first observation to its last, or to
+    ``until``, with the value of the latest observation on or before that day."""
     if indicators is not None:
         macro = macro.where(F.col("indicator").isin(indicators))
     w = Window.partitionBy("indicator").orderBy("date")
     spans = macro.withColumn("__next", F.lead("date").over(w))
     return spans.select(
         "indicator",
-        F.explode(F.sequence("date", F.coalesce(F.date_sub("__next", 1), F.col("date")))).alias("date"),
+        F.explode(F.sequence("date", F.coalesce(F.date_sub("__next", 1), F.col("date") if until is None else F.lit(until)))).alias("date"),
         "value",
     )
 
 
-def asof_values(bars: DataFrame, macro: DataFrame, columns: dict[str, str]) -> DataFrame:
+def carried_values(bars: DataFrame, macro: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Bars with one column per ``{column: indicator}``: the latest observation on or before the
+    bar's date, carried on without end. NULL before the first observation.
+
+    The observations alone set the days that are laid out: later bars look up the last of them.
+    """
+    wanted = macro.where(F.col("indicator").isin(list(columns.values())))
+    first, last = wanted.agg(F.min("date"), F.max("date")).first()
+    if last is None:
+        kind = macro.schema["value"].dataType
+        return bars.withColumns({name: F.lit(None).cast(kind) for name in columns})
+    daily = upsample_daily(wanted, until=last)
+    wide = daily.groupBy("date").pivot("indicator", list(columns.values())).agg(F.first("value"))
+    wide = wide.select(F.col("date").alias("__day"), *[F.col(ind).alias(name) for name, ind in columns.items()])
+    wide = F.broadcast(wide) if len(columns) * ((last - first).days + 1) <= BROADCAST_ROW_LIMIT else wide
+    return bars.withColumn("__day", F.least("date", F.lit(last))).join(wide, "__day", "left").drop("__day")
+
+
+def asof_values(bars: DataFrame, macro: DataFrame, columns: dict[str, str], carry_on: bool = False) -> DataFrame:
     """Bars with one column per ``{column: indicator}``: the latest observation on or
-    before the bar's date, NULL before the first and after the last observation."""
+    before the bar's date, NULL before the first and, unless ``carry_on``, after the last observation."""
+    if carry_on:
+        return carried_values(bars, macro, columns)
     daily = upsample_daily(macro, list(columns.values()))
     wide = daily.groupBy("date").pivot("indicator", list(columns.values())).agg(F.first("value"))
     wide = wide.select("date", *[F.col(ind).alias(name) for name, ind in columns.items()])
@@ -81,10 +103,11 @@ MACRO_V2 = [
 ]
 
 
-def with_macro_v1(bars: DataFrame, macro: DataFrame) -> DataFrame:
+def with_macro_v1(bars: DataFrame, macro: DataFrame, carry_on: bool = False) -> DataFrame:
     """First generation: interest rate and CPI level as of each bar date, with 21- and
-    63-row changes and the 20-row deviation of the level, per ticker over its rows."""
-    out = asof_values(bars, macro, {"interest_rate": "INTEREST_RATE", "inflation": "CPI"})
+    63-row changes and the 20-row deviation of the level, per ticker over its rows.
+    ``carry_on`` keeps the last level for bars after the last observation."""
+    out = asof_values(bars, macro, {"interest_rate": "INTEREST_RATE", "inflation": "CPI"}, carry_on)
     cols = {}
     for x in ("interest_rate", "inflation"):
         cols[f"{x}_momentum_1m"] = pct_change(x, W(), 21)
@@ -93,6 +116,23 @@ def with_macro_v1(bars: DataFrame, macro: DataFrame) -> DataFrame:
     return out.withColumns(cols)
 
 
+def with_observed_changes(bars: DataFrame, macro: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
+    """The second generation's columns with means and changes taken along the observations, not along the
+    bars, and the latest of them on or before each bar carried on. An observation of a later date never
+    changes a bar's values."""
+    names = dict(names or MACRO_V2_NAMES)
+    w = series_window("indicator", "date")
+    changes = F.struct(
+        "value", full_window(F.avg, "value", w, 3).alias("ma_3"),
+        pct_change("value", w, 1).alias("momentum_1m"), pct_change("value", w, 3).alias("momentum_3m"),
+    )
+    out = carried_values(bars, macro.select("date", "indicator", changes.alias("value")), {f"__{x}": ind for x, ind in names.items()})
+    cols = {x: F.col(f"__{x}.value") for x in names}
+    for x in ("interest_rate", "inflation"):
+        cols |= {f"{x}_{part}": F.col(f"__{x}.{part}") for part in ("ma_3", "momentum_1m", "momentum_3m")}
+    return out.withColumns(cols).drop(*[f"__{x}" for x in names])
+
+
 def with_macro_v2(bars: DataFrame, macro: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
     """Second generation: values on exact bar dates; 3-row means and 1- and 3-row
     changes of interest rate and inflation on those (mostly NULL) values; then all

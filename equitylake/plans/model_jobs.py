@@ -69,6 +69,10 @@ def assemble_training_set(spark: SparkSession, base: str, cut: str = CUT, point_
     return _v1(spark, base, cut, point_in_time).drop("statement_date")
 
 
+def point_in_time_training_set(spark: SparkSession, base: str, cut: str = CUT) -> DataFrame:
+    return ds.point_in_time_set(inputs.bars(spark, base), inputs.macro(spark, base), inputs.statements(spark, base), cut)
+
+
 def assemble_training_set_v2(spark: SparkSession, base: str, cut: str = CUT, valid_only: bool = False) -> DataFrame:
     return _v2(spark, base, cut, valid_only)
 

@@ -39,6 +39,12 @@ def ingest_raw_bars(spark: SparkSession, base: str) -> DataFrame:
     return wh.raw_prices().read()
 
 
+def ingest_bar_files(spark: SparkSession, base: str) -> DataFrame:
+    wh = _warehouse(spark, "ingest_bar_files")
+    ld.load_bar_files(wh, read_landed(spark, base, "bar_files"))
+    return wh.raw_prices().read()
+
+
 def ingest_fact_bars(spark: SparkSession, base: str) -> DataFrame:
     wh = _warehouse(spark, "ingest_fact_bars")
     ld.load_fact_bars(wh, read_landed(spark, base, "bar_feed"), inputs.companies(spark, base))

@@ -7,6 +7,7 @@ provider file fails loudly instead of silently changing column types.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -45,6 +46,11 @@ PREDICTION_LOG = _schema(
     ("confidence", F8), ("actual_label", S), ("actual_return", F8), ("is_correct", B),
     ("model_version", S), ("created_at", TS),
 )
+BAR_FILES = _schema(("file_id", I8), ("symbol", S), ("format", S), ("received_at", TS), ("content", S))
+MODEL_RUNS = _schema(
+    ("model_version", S), ("model_type", S), ("trained_at", TS), ("test_cut", D),
+    ("feature_names", ArrayType(S)), ("cv_mean", F8), ("test_accuracy", F8),
+)
 
 LANDED = {
     "bar_feed": BAR_FEED,
@@ -53,6 +59,8 @@ LANDED = {
     "valuation_snapshots": VALUATION_SNAPSHOTS,
     "companies": COMPANIES,
     "prediction_log": PREDICTION_LOG,
+    "bar_files": BAR_FILES,
+    "model_runs": MODEL_RUNS,
 }
 
 # One element of a statement payload array. Values are read as text and

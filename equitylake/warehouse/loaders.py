@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equitylake.sources import schemas
+from equitylake.sources.bar_files import first_delivered_bars, parse_bar_files
 from equitylake.sources.cleaning import (
     BAR_COLUMNS,
     clean_macro,
@@ -86,6 +87,13 @@ def load_raw_bars(wh: Warehouse, feed: DataFrame) -> LoadReport:
     return LoadReport("raw_stock_prices", appended, rejected)
 
 
+def load_bar_files(wh: Warehouse, files: DataFrame) -> LoadReport:
+    """Add the bars of delivered CSV and JSON files to the raw price table; what can't be read is kept with its ``file_id``."""
+    bars, bad_bars, bad_files = parse_bar_files(files)
+    rejected = wh.quarantine("bar_file_rows", bad_bars) + wh.quarantine("bar_files", bad_files)
+    return LoadReport("raw_stock_prices", wh.raw_prices().append_new(first_delivered_bars(bars)), rejected)
+
+
 def load_fact_bars(wh: Warehouse, feed: DataFrame, companies: DataFrame) -> LoadReport:
     good, _ = split_bad_bars(feed)
     bars = first_landed_bars(good)

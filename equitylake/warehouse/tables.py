@@ -37,6 +37,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds data files or partitions, even of a write that was cut off before its end."""
+    p, fs = _fs(spark, path)
+    return fs.exists(p) and any(s.getPath().getName()[0] not in "_." for s in fs.listStatus(p))
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run (staging only)."""
     p, fs = _fs(spark, path)
@@ -68,11 +74,7 @@ class ParquetTable:
             full = os.path.join(self.path, v)
             if path_exists(self.spark, os.path.join(full, "_SUCCESS")):
                 return full
-        if path_exists(self.spark, os.path.join(self.path, "_SUCCESS")):
-            return self.path
-        if self.partition_by and any(d.startswith(f"{self.partition_by[0]}=") for d in list_dirs(self.spark, self.path)):
-            return self.path
-        return None
+        return self.path if has_data(self.spark, self.path) else None
 
     def exists(self) -> bool:
         return self._current() is not None
