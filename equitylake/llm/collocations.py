@@ -1,8 +1,8 @@
 """Collocations: phrases whose words stand together far more often than their parts would by chance.
 
 Phrases are counted with stripes. A stripe belongs to a prefix and counts the words that follow it.
-Each task merges the stripes of its texts, Spark adds up the same entries of all tasks, and the
-result holds everything the scores need: an entry is an extended phrase, the stripe of the
+Each task merges the stripes of its texts, and Spark adds up the same entries of all tasks. Stripes travel
+in parts, so that a frequent prefix keeps more than one task busy. The result holds everything the scores need: an entry is an extended phrase, the stripe of the
 shorter prefix has the prefix's own total, and the largest entry around a phrase tells whether
 a longer phrase subsumes it.
 
@@ -32,6 +32,8 @@ PIECE_ENDS, MARK = b".,;:!?\n\x0b\x0c\r", b"\xff"
 TO_MARK = bytes.maketrans(PIECE_ENDS, MARK * len(PIECE_ENDS))
 #: Bytes of text whose stripes a task merges at once.
 BLOCK_BYTES = 16_000_000
+#: Parts of a stripe by the length of its phrases. Single words have one common, empty prefix.
+PARTS = {1: 4096, 2: 16, 3: 4}
 #: Bits of the map of frequent phrases (16 MB) and of each of the parts it is built from.
 MAP_BITS, PART_BITS = 27, 15
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -53,18 +55,17 @@ def _word_codes(words: list[bytes]) -> np.ndarray:
 
 
 def _stripes(texts: list[bytes], lang: str, lengths: range, inner: int, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Stripe entries of the phrases of ``lengths`` words whose parts of ``inner`` words are all on the map of frequent ones."""
+    """Stripes of the phrases of ``lengths`` words whose parts of ``inner`` words are all on the map of frequent ones."""
     body = MARK.join(texts).lower().translate(TO_MARK).replace(MARK, b" " + MARK + b" ")
     words = pc.ascii_split_whitespace(pa.array([body], pa.binary()).view(pa.string())).values.dictionary_encode()
     known, ids = words.dictionary, words.indices.to_numpy().astype(np.int64)
     spelled = known.view(pa.binary()).to_pylist()
-    usable = np.array([word not in (b"", MARK) for word in spelled])[ids]
+    codes, usable = _word_codes(spelled), np.array([word not in (b"", MARK) for word in spelled])[ids]
     starts, width = np.flatnonzero(usable), 1
     if inner:
         for k in range(1, inner):
             starts = starts[starts + k < len(ids)]
             starts = starts[usable[starts + k]]
-        codes = _word_codes(spelled)
         slots = _slots(codes[np.stack([ids[starts + k] for k in range(inner)])], lang)
         starts = starts[frequent[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 == 1]
         usable, width = np.zeros(len(ids) + max(lengths), bool), inner
@@ -77,14 +78,24 @@ def _stripes(texts: list[bytes], lang: str, lengths: range, inner: int, frequent
             more = usable[starts + length - inner]
             starts, prefix = starts[more], np.unique((prefix * len(known) + ids[starts + length - 2])[more], return_inverse=True)[1]
         _, at, counts = np.unique(prefix * len(known) + ids[starts + length - 1], return_index=True, return_counts=True)
-        columns = [known.take(pa.array(ids[starts[at] + k])) for k in range(length)]
-        prefixes = pc.binary_join_element_wise(*columns[:-1], " ") if length > 1 else pa.array([""] * len(at), pa.string())
-        fixed = [pa.array([lang] * len(at), pa.string()), pa.array(np.full(len(at), length, np.int32))]
-        yield pa.RecordBatch.from_arrays([*fixed, prefixes, columns[-1], pa.array(counts, pa.int64())], ["lang", "words", "prefix", "next", "n"])
+        entries = ids[np.stack([starts[at] + k for k in range(length)])]
+        parts = PARTS.get(length, 1)
+        part = (codes[entries[-1]] >> np.uint64(40)).astype(np.int64) % parts
+        stripe = prefix[at] * parts + part
+        order = np.argsort(stripe, kind="stable")
+        first = np.flatnonzero(np.diff(stripe[order], prepend=-1))
+        bounds = pa.array(np.append(first, len(order)).astype(np.int32))
+        heads = [known.take(pa.array(word)) for word in entries[:-1, order[first]]]
+        prefixes = pc.binary_join_element_wise(*heads, " ") if heads else pa.array([""] * len(first), pa.string())
+        following = pc.binary_join(pa.ListArray.from_arrays(bounds, known.take(pa.array(entries[-1, order]))), " ")
+        merged = pa.ListArray.from_arrays(bounds, pa.array(counts[order].astype(np.int32)))
+        fixed = [pa.array([lang] * len(first), pa.string()), pa.array(np.full(len(first), length, np.int32))]
+        columns = [*fixed, prefixes, pa.array(part[order[first]].astype(np.int32)), following, merged]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "prefix", "part", "following", "counts"])
 
 
 def merged_stripes(texts: DataFrame, lengths: range, inner: int = 0, frequent: Broadcast | None = None) -> DataFrame:
-    """Entries (``lang``, ``words``, ``prefix``, ``next``, ``n``) of the stripes of all ``texts``."""
+    """Entries (``lang``, ``words``, ``phrase``, ``n``) of the stripes of all ``texts``; the phrase is a prefix and its next word."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[bytes]] = {}
@@ -100,12 +111,11 @@ def merged_stripes(texts: DataFrame, lengths: range, inner: int = 0, frequent: B
         for lang in held:
             yield from _stripes(held[lang], lang, lengths, inner, bits)
 
-    entries = texts.mapInArrow(merge, "lang string, words int, prefix string, next string, n long")
-    return entries.groupBy("lang", "words", "prefix", "next").agg(F.sum("n").alias("n"))
-
-
-def _phrase(prefix: str, word: str) -> Column:
-    return F.when(F.col(prefix) == "", F.col(word)).otherwise(F.concat_ws(" ", prefix, word))
+    key = ["lang", "words", "prefix", "part"]
+    stripes = texts.mapInArrow(merge, "lang string, words int, prefix string, part int, following string, counts array<int>").repartition(*key)
+    entry = F.explode(F.arrays_zip(F.split("following", " ").alias("next"), F.col("counts").alias("n"))).alias("entry")
+    merged = stripes.select(*key, entry).groupBy(*key, F.col("entry.next").alias("next")).agg(F.sum("entry.n").alias("n"))
+    return merged.select("lang", "words", F.when(F.col("words") == 1, F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next")).alias("phrase"), "n")
 
 
 def _words(start: Column, size: Column) -> Column:
@@ -141,7 +151,7 @@ def phrase_counts(texts: DataFrame, max_words: int, min_count: int) -> tuple[Dat
     """Phrases of up to ``max_words`` words that occur ``min_count`` times or more (``lang``,
     ``phrase``, ``words``, ``f``), and the words of each language (``lang``, ``n``)."""
     def frequent(stripes: DataFrame, name: str) -> DataFrame:
-        return staged(stripes.filter(F.col("n") >= min_count).select("lang", _phrase("prefix", "next").alias("phrase"), "words", F.col("n").alias("f")), name)
+        return staged(stripes.filter(F.col("n") >= min_count).select("lang", "phrase", "words", F.col("n").alias("f")), name)
 
     def shared(phrases: DataFrame) -> Broadcast:
         return texts.sparkSession.sparkContext.broadcast(bytes(map_of(phrases)))

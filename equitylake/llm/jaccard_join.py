@@ -9,8 +9,9 @@ share. Sizes form bands with a common number of segments; a cost model picks how
 neighbourhoods. A set is indexed in its own band and in the next smaller one, where its smaller
 partners are.
 
-Equal sets count as one from the start. Sets that share an indexed segment form a bucket and are compared
-there in full. Buckets return a root and a number of links per set, never the pairs.
+Equal sets count as one from the start. Sets that share an indexed segment form a bucket; buckets that overlap
+become one while that stays small. In its bucket, each set is compared in full. Buckets return a root and a
+number of links per set, never the pairs.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from equitylake.llm.simhash import connected_components
 STEP, HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
 #: Chance, for the cost model, that an unlike set has the same shingle; and the largest set size that bands cover.
 CHANCE, LARGEST = 0.25, 2**31
+#: Percentage of a band's largest size at which the band below ends. Wide bands need fewer entries, narrow ones have larger segments.
+WIDTH = 80
 #: Sets compared at once. A larger bucket is cut into tiles, and every two tiles meet in a bucket of their own.
 TILE = 500
 
@@ -56,7 +59,7 @@ def band_tops(percent: int) -> np.ndarray:
     of any other set are in its own band or a neighbouring one."""
     tops = [-(-percent // (100 - percent)) - 1]
     while tops[-1] < LARGEST:
-        tops.append(max(tops[-1] + 1, tops[-1] * 100 // percent))
+        tops.append(max(tops[-1] + 1, tops[-1] * 100 // min(percent, WIDTH)))
     return np.array(tops)
 
 
@@ -77,7 +80,8 @@ def signatures(shingles: np.ndarray, percent: int, rows: int) -> np.ndarray:
     """Codes of the indexed segments of a set."""
     tops, out = band_tops(percent), [np.empty(0, np.uint64)]
     own = int(np.searchsorted(tops, len(shingles)))
-    for band in range(max(1, own - 1), own + 1):
+    below = own > 1 and len(shingles) <= int(tops[own - 1]) * 100 // percent
+    for band in range(max(1, own - below), own + 1):
         segments, near = allocation(int(tops[band]), percent, rows)
         at = ((shingles >> HALF) % np.uint64(segments)).astype(np.int64)
         sums = _mixed(np.arange(segments, dtype=np.uint64) + np.uint64(band << 32))
@@ -110,18 +114,22 @@ def link_bucket(sets: list[np.ndarray], buckets: list[np.ndarray], copies: np.nd
     return root, links
 
 
-def _buckets(signed: DataFrame) -> DataFrame:
-    """Buckets (``bucket``, ``members``) of two or more sets, given each set's signatures.
+def _buckets(met: DataFrame) -> DataFrame:
+    """Buckets (``bucket``, ``node``) of two or more sets, given the sets (``node``) that have each ``signature``.
 
-    Buckets with the same members are one. No bucket has more than two tiles of sets.
+    Buckets of the same members are one, and so are buckets that overlap, unless they would hold over a tile of
+    sets together. No bucket has more than two tiles.
     """
-    entries = signed.select("node", F.explode("signatures").alias("signature"))
-    shared = staged(entries.groupBy("signature").agg(F.count("*").alias("n")).filter("n > 1"), "shared-signatures")
     tiles = F.ceil(F.col("n") / TILE).cast("int")
-    entries = entries.join(shared, "signature").withColumn("own", F.pmod(F.xxhash64("node"), tiles).cast("int"))
+    entries = met.join(met.groupBy("signature").agg(F.count("*").alias("n")), "signature").withColumn("own", F.pmod(F.xxhash64("node"), tiles).cast("int"))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
     members = entries.groupBy("signature", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).agg(F.sort_array(F.collect_set("node")).alias("members"))
-    return staged(members.filter(F.size("members") > 1).select("members").distinct().withColumn("bucket", F.monotonically_increasing_id()), "buckets")
+    members = staged(members.filter(F.size("members") > 1).select("members").distinct().withColumn("bucket", F.monotonically_increasing_id()), "buckets")
+    rows = members.select("bucket", F.get("members", F.lit(0)).alias("a"), F.explode("members").alias("node"))
+    groups = staged(connected_components(rows.select("a", F.col("node").alias("b"))), "bucket-groups")
+    small = groups.groupBy("root").count().filter(F.col("count") <= TILE).select("root")
+    small = staged(groups.join(small, "root").select((-1 - F.col("root")).alias("bucket"), "node"), "small-groups")
+    return small.unionByName(rows.join(small.select("node"), "node", "left_anti").select("bucket", "node"))
 
 
 def similar_documents(docs: DataFrame, min_percent: int = 80, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -138,11 +146,12 @@ def similar_documents(docs: DataFrame, min_percent: int = 80, shingle_words: int
     n_rows = docs.count()
     docs = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
 
-    @F.pandas_udf("n long, digest binary, signatures array<long>")
+    @F.pandas_udf("n long, digest binary, code long, signatures array<long>")
     def describe(texts: pd.Series) -> pd.DataFrame:
         sets = [shingle_set(t, shingle_words) for t in texts]
-        rows = [(len(s), xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None, signatures(s, min_percent, n_rows).view(np.int64)) for s in sets]
-        return pd.DataFrame(rows, columns=["n", "digest", "signatures"])
+        digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
+        codes = [int.from_bytes((digest or b"")[:8], "little", signed=True) for digest in digests]
+        return pd.DataFrame({"n": map(len, sets), "digest": digests, "code": codes, "signatures": [signatures(s, min_percent, n_rows).view(np.int64) for s in sets]})
 
     @F.pandas_udf("digest binary, shingles binary")
     def full_set(texts: pd.Series) -> pd.DataFrame:
@@ -157,10 +166,12 @@ def similar_documents(docs: DataFrame, min_percent: int = 80, shingle_words: int
     described = staged(docs.select("id", describe("text").alias("d")).select("id", "d.*"), "shingle-sets")
     classes = described.filter("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"))
     classes = staged(classes.withColumn("node", F.monotonically_increasing_id()), "shingle-classes")
-    first = F.col("id").eqNullSafe(F.col("least_id"))
-    buckets = _buckets(described.join(classes, "digest").filter(first).select("node", "signatures"))
+    entries = described.select("digest", "code", F.explode("signatures").alias("signature"))
+    shared = entries.groupBy("signature").agg(F.min("code").alias("low"), F.max("code").alias("high")).filter("low < high").select("signature")
+    met = entries.join(staged(shared, "shared-signatures"), "signature").select("signature", "digest").distinct()
+    buckets = _buckets(staged(met.join(classes, "digest").select("signature", "node"), "shared-entries"))
 
-    held = buckets.select("bucket", F.explode("members").alias("node")).groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+    held = buckets.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
     held = staged(held.join(classes, "node"), "bucket-members")
     wanted = held.select(F.col("least_id").alias("id")).distinct()
     texts = docs.join(wanted, docs["id"].eqNullSafe(wanted["id"]), "left_semi")

@@ -201,6 +201,45 @@ def median_values(df: DataFrame, features: list[str], exact: bool = True, accura
     return df.sparkSession.createDataFrame(rows, "feature string, median double, filled bigint")
 
 
+def grouped_medians(df: DataFrame, groups: list[str], features: list[str], accuracy: int = 10_000) -> DataFrame:
+    """Exact median of every feature in every group: ``(*groups, feature, median, rows, nulls)``.
+
+    Mergeable quantile summaries bracket each middle (rank error rows/accuracy); one more pass counts the values
+    below and inside the brackets, from which the middle follows. No group is sorted, collected or
+    gathered in one task; NaN and infinite values count as NULL.
+    """
+    n = range(len(features))
+    clean = df.select(*groups, *[finite(F.col(c).cast("double")).alias(f"v{i}") for i, c in enumerate(features)]).persist()
+    around = [0.5 - 2.0 / accuracy, 0.5 + 2.0 / accuracy]
+    stats = clean.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("rows"), F.array(*[F.count(f"v{i}") for i in n]).alias("known"),
+        *[F.percentile_approx(f"v{i}", around, accuracy).alias(f"q{i}") for i in n],
+    ).persist()
+    match = F.lit(True)
+    for g in groups:
+        match &= F.col(f"rows.{g}").eqNullSafe(F.col(f"stats.{g}"))
+    met = clean.alias("rows").join(stats.alias("stats"), match).select(*[F.col(f"rows.{g}") for g in groups], *[f"v{i}" for i in n], *[f"q{i}" for i in n])
+    # A value below its bracket only adds to a count, under a NULL value that sorts first.
+    entries = [
+        F.when(F.col(f"v{i}") <= F.col(f"q{i}")[1], F.struct(F.lit(i).alias("i"), F.when(F.col(f"v{i}") >= F.col(f"q{i}")[0], F.col(f"v{i}")).alias("value")))
+        for i in n
+    ]
+    counted = met.select(*groups, F.explode(F.array_compact(F.array(*entries))).alias("r")).groupBy(*groups, "r.i", "r.value").count()
+    up_to = F.sum("count").over(Window.partitionBy(*groups, "i").orderBy(F.asc_nulls_first("value")))
+    per_feature = stats.select(*groups, "rows", F.posexplode("known").alias("i", "n"))
+    placed, match = counted.withColumn("up_to", up_to).alias("c"), F.col("c.i") == F.col("s.i")
+    for g in groups:
+        match &= F.col(f"c.{g}").eqNullSafe(F.col(f"s.{g}"))
+    held = F.lit(False)
+    for shift in (1, 2):
+        middle = F.floor((F.col("n") + shift) / 2)
+        held |= (F.col("up_to") >= middle) & (F.col("up_to") - F.col("count") < middle)
+    found = per_feature.alias("s").join(placed, match & held, "left").groupBy(*[F.col(f"s.{g}").alias(g) for g in groups], F.col("s.i").alias("i"), "rows", "n")
+    medians = found.agg((F.min("value") / 2 + F.max("value") / 2).alias("median"))
+    names = F.array(*[F.lit(c) for c in features])
+    return medians.select(*groups, names[F.col("i")].alias("feature"), "median", "rows", (F.col("rows") - F.col("n")).alias("nulls"))
+
+
 def collect_medians(medians: DataFrame) -> dict[str, float | None]:
     """The per-feature medians as a small dict (model parameters, one value per feature)."""
     return {r["feature"]: r["median"] for r in medians.collect()}

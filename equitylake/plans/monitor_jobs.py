@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from equitylake.models.datasets import training_set_v1
+from equitylake.models.drift import feature_drift as drift_of
 from equitylake.operators import monitoring as mo
+from equitylake.operators.features import feature_matrix
 from equitylake.operators.labels import forward_labels
 from equitylake.operators.predictions import backfill_outcomes
 from equitylake.plans import inputs
@@ -45,3 +48,9 @@ def signal_backtest(spark: SparkSession, base: str) -> DataFrame:
 def retraining_monitor(spark: SparkSession, base: str) -> DataFrame:
     """Weekly accuracy of each model version, with a flag where it fell enough to retrain."""
     return mo.weekly_accuracy(_outcomes(spark, base), spark.read.parquet(landed_path(base, "model_runs")))
+
+
+def feature_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Training median of each model version's features against their median over the rows it scored."""
+    frames = inputs.bars(spark, base), inputs.macro(spark, base), inputs.statements(spark, base)
+    return drift_of(read_landed(spark, base, "model_runs"), inputs.predictions(spark, base), feature_matrix(*frames), training_set_v1(*frames))
