@@ -81,6 +81,19 @@ def refresh_feature_store(spark: SparkSession, base: str, tickers: list[str] | N
     return fs.stored_counts(wh)
 
 
+def incremental_feature_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Take the landed deliveries of bars one by one and keep the feature table up to date after each; report
+    what every delivery changed."""
+    wh = _warehouse(spark, "incremental_feature_refresh")
+    feed, reports = read_landed(spark, base, "bar_feed"), wh.path("reports")
+    delivery = ["received_at", "batch_id"]
+    for arrived, batch in feed.select(*delivery).distinct().orderBy(*delivery).collect():
+        landed = feed.where((F.col("received_at") == F.lit(arrived)) & (F.col("batch_id") == F.lit(batch)))
+        report = fs.refresh_after_delivery(wh, landed)
+        report.select(F.lit(arrived).alias("received_at"), F.lit(batch).cast("long").alias("batch_id"), "*").write.mode("append").parquet(reports)
+    return spark.read.parquet(reports)
+
+
 def refresh_labels(spark: SparkSession, base: str) -> DataFrame:
     wh = _warehouse(spark, "refresh_labels")
     fs.refresh_labels(wh, inputs.bars(spark, base))

@@ -40,16 +40,15 @@ class LoadReport:
 class Warehouse:
     """The warehouse's tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.buckets = buckets
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def table(self, name: str, schema, keys, partition_by=None) -> ParquetTable:
-        return ParquetTable(self.spark, self.path(name), schema, keys, partition_by)
+    def table(self, name: str, schema, keys) -> ParquetTable:
+        return ParquetTable(self.spark, self.path(name), schema, keys)
 
     # standard tables
     def raw_prices(self):

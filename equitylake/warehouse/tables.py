@@ -43,13 +43,6 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and any(s.getPath().getName()[0] not in "_." for s in fs.listStatus(p))
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created earlier in the same run (staging only)."""
-    p, fs = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def counted(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:
     """The frame with a row-count observation attached; read it after the action."""
     obs = Observation(name)
@@ -59,12 +52,11 @@ def counted(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:
 class ParquetTable:
     """A keyed Parquet table at ``path``, optionally stored as versions."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str], partition_by: list[str] | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = keys
-        self.partition_by = partition_by or []
 
     # ------------------------------------------------------------ reading
 
@@ -89,10 +81,7 @@ class ParquetTable:
     # ------------------------------------------------------------ writing
 
     def _writer(self, df: DataFrame):
-        w = df.select(*[f.name for f in self.schema.fields]).write
-        if self.partition_by:
-            w = w.partitionBy(*self.partition_by)
-        return w
+        return df.select(*[f.name for f in self.schema.fields]).write
 
     def append_new(self, rows: DataFrame) -> int:
         """Append rows whose key is not stored yet; returns the number appended.
@@ -119,29 +108,3 @@ class ParquetTable:
         rows, obs = counted(rows)
         self._writer(rows).mode("overwrite").parquet(target)
         return int(obs.get.get("n", 0))
-
-    def replace_groups(self, rows: DataFrame, group: str, buckets_col: str = "bucket", staging: str | None = None) -> int:
-        """Replace the stored rows of every ``group`` value present in ``rows``; other
-        groups keep theirs. The table is partitioned by a hash bucket of ``group``:
-        only touched buckets are rewritten (dynamic partition overwrite), carrying
-        the untouched groups of those buckets over through a staging folder."""
-        if buckets_col not in self.partition_by:
-            raise ValueError("replace_groups needs a table partitioned by its bucket column")
-        stored = self.read()
-        touched = rows.select(buckets_col).distinct()
-        groups = rows.select(group).distinct()
-        carried = stored.join(touched, buckets_col, "left_semi").join(groups, group, "left_anti")
-        merged = rows.select(*stored.columns).unionByName(carried)
-        staging = staging or self.path.rstrip("/") + "__staging"
-        merged.write.mode("overwrite").partitionBy(buckets_col).parquet(staging)
-        staged = self.spark.read.schema(self.schema).parquet(staging)
-        staged, obs = counted(staged)
-        (
-            staged.select(*[f.name for f in self.schema.fields])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(buckets_col)
-            .parquet(self.path)
-        )
-        remove_own(self.spark, staging)
-        return int(obs.get.get("n", 0))

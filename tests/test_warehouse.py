@@ -1,14 +1,21 @@
 """Loads are idempotent, refreshes spare other tickers, stores round-trip."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from equitylake.operators.indicators import technical_features
 from equitylake.plans import inputs
 from equitylake.sources.landed import read_landed
+from equitylake.sources.schemas import BAR_FEED, BARS
 from equitylake.warehouse import feature_store as fs
 from equitylake.warehouse import loaders as ld
+from equitylake.warehouse.changes import ChangeTable
 
 
 def test_reload_adds_nothing(spark, sf01):
@@ -34,3 +41,81 @@ def test_refresh_spares_other_tickers(spark, sf01):
     after = fs.feature_table(wh, "feat_technical_indicators").read()
     assert sorted(after.where(F.col("ticker") != tickers[0]).collect()) == before_rows
     assert after.where(F.col("ticker") == tickers[0]).count() == bars.where(F.col("ticker") == tickers[0]).count()
+
+
+def test_cut_off_first_load_is_completed(spark, sf01):
+    """A stop inside the commit leaves some data files and no marker."""
+    wh = ld.Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    feed = read_landed(spark, sf01, "bar_feed")
+    want = ld.load_raw_bars(wh, feed).appended
+    folder = wh.path("raw_stock_prices")
+    files = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    for name in ["_SUCCESS", files[0]]:
+        os.rename(os.path.join(folder, name), os.path.join(tempfile.mkdtemp(), name))
+    ld.load_raw_bars(wh, feed)
+    stored = wh.raw_prices().read()
+    assert stored.count() == stored.select("ticker", "date").distinct().count() == want
+
+
+FEATURES = "ticker string, date date, x long"
+
+
+def day(n):
+    return dt.date(2024, 1, 1) + dt.timedelta(days=n)
+
+
+def held(table):
+    return sorted((r.ticker, r.date.day, r.x) for r in table.read().collect())
+
+
+def test_changes_take_effect_as_a_whole(spark, monkeypatch):
+    table = ChangeTable(spark, tempfile.mkdtemp(prefix="changes-"), StructType.fromDDL(FEATURES))
+    rows = lambda *r: spark.createDataFrame([(t, day(n - 1), x) for t, n, x in r], FEATURES)
+    assert held(table) == []
+    table.replace(rows(("a", 1, 1), ("a", 2, 1), ("a", 3, 1), ("b", 1, 1)))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ChangeTable, "_commit", lambda *_, **__: 1 / 0)
+        for change in (lambda: table.replace(rows(("a", 1, 9))), table.compact):
+            with pytest.raises(ZeroDivisionError):
+                change()
+    assert held(table) == [("a", 1, 1), ("a", 2, 1), ("a", 3, 1), ("b", 1, 1)]
+    table.replace(rows(("a", 2, 2), ("a", 4, 2)), from_first_row=True)
+    assert held(table) == [("a", 1, 1), ("a", 2, 2), ("a", 4, 2), ("b", 1, 1)]
+    table.compact()
+    table.replace(rows(("b", 5, 3)))
+    assert held(table) == [("a", 1, 1), ("a", 2, 2), ("a", 4, 2), ("b", 5, 3)]
+
+
+def test_features_after_each_delivery_equal_a_rebuild(spark, monkeypatch):
+    """Made-up prices; the third delivery brings a late bar, and the job stops once before its features are committed."""
+    bar = lambda t, n: (t, day(n), 10.0 + n % 7, 12.0 + n % 7, 9.0, 11.0 + n * n % 5, 100 + n, 1, dt.datetime(2024, 6, 1))
+    deliveries = [[bar("A", n) for n in range(30) if n != 12] + [bar("B", 3)], [bar("A", n) for n in range(25, 60)], [bar("A", 12), bar("B", 3), bar("B", 4)], [bar("B", 4)]]
+    wh, stored, reports = ld.Warehouse(spark, tempfile.mkdtemp(prefix="wh-")), {}, []
+    for i, rows in enumerate(deliveries):
+        landed = spark.createDataFrame(rows, BAR_FEED)
+        if i == 2:
+            with monkeypatch.context() as stopped:
+                stopped.setattr(ChangeTable, "_commit", lambda *_, **__: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    fs.refresh_after_delivery(wh, landed)
+        reports.append({r.ticker: (r.new_bars, (r.first_date - day(0)).days, r.rows_written, (r.newest_date - day(0)).days) for r in fs.refresh_after_delivery(wh, landed).collect()})
+        want = technical_features(wh.raw_prices().read()).orderBy("ticker", "date").toPandas()
+        got = fs.feature_table(wh, "feat_technical_indicators").read().orderBy("ticker", "date").toPandas()
+        pd.testing.assert_frame_equal(got, want, rtol=1e-9)
+    assert reports == [{"A": (29, 0, 29, 29), "B": (1, 3, 1, 3)}, {"A": (30, 30, 30, 59)}, {"A": (1, 12, 48, 59), "B": (1, 4, 1, 4)}, {}]
+
+
+def test_context_is_long_enough(spark):
+    """The features of late bars don't change if bars before the context are left out."""
+    closes = [100.0 + (i * 37) % 23 + i * 0.01 for i in range(fs.CONTEXT_ROWS + 300)]
+    rows = [("T", day(i), c, c + 1, c - 1, c, 100 + i % 9) for i, c in enumerate(closes)]
+    last = lambda part: technical_features(spark.createDataFrame(part, BARS)).orderBy(F.desc("date")).limit(5).toPandas()
+    pd.testing.assert_frame_equal(last(rows), last(rows[-fs.CONTEXT_ROWS :]), rtol=1e-12)
+
+
+def test_labels_are_counted(spark):
+    wh = ld.Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    rows = [("T", day(i), 1.0, 1.0, 1.0, 100.0 if i < 30 else 90.0, 1) for i in range(60)]
+    assert fs.refresh_labels(wh, spark.createDataFrame(rows, BARS)) == {"BUY": 0, "HOLD": 30, "SELL": 30}
+    assert fs.refresh_labels(wh, spark.createDataFrame(rows[:31], BARS)) == {"BUY": 0, "HOLD": 30, "SELL": 1}
+    assert fs.label_table(wh).read().count() == 31
