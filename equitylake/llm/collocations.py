@@ -1,8 +1,8 @@
 """Collocations: phrases whose words stand together far more often than their parts would by chance.
 
 Phrases are counted with stripes. A stripe belongs to a prefix and counts the words that follow it.
-Each task merges the stripes of its texts, and Spark adds up the same entries of all tasks. Stripes travel
-in parts, so that a frequent prefix keeps more than one task busy. The result holds everything the scores need: an entry is an extended phrase, the stripe of the
+Each task merges the stripes of its texts, and Spark adds up the same entries of all tasks. The
+stripes of very frequent prefixes travel in parts, so that each keeps many tasks busy. The result holds everything the scores need: an entry is an extended phrase, the stripe of the
 shorter prefix has the prefix's own total, and the largest entry around a phrase tells whether
 a longer phrase subsumes it.
 
@@ -32,8 +32,9 @@ PIECE_ENDS, MARK = b".,;:!?\n\x0b\x0c\r", b"\xff"
 TO_MARK = bytes.maketrans(PIECE_ENDS, MARK * len(PIECE_ENDS))
 #: Bytes of text whose stripes a task merges at once.
 BLOCK_BYTES = 16_000_000
-#: Parts of a stripe by the length of its phrases. Single words have one common, empty prefix.
-PARTS = {1: 4096, 2: 16, 3: 4}
+#: Parts of the one stripe with an empty prefix, which counts single words, and of those whose prefix has only hot
+#: words. A word is hot if it makes up this share of its language, so a language has 500 of them at most.
+WORD_PARTS, HOT_PARTS, HOT_SHARE = 4096, 256, 0.002
 #: Bits of the map of frequent phrases (16 MB) and of each of the parts it is built from.
 MAP_BITS, PART_BITS = 27, 15
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -54,13 +55,14 @@ def _word_codes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def _stripes(texts: list[bytes], lang: str, lengths: range, inner: int, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _stripes(texts: list[bytes], lang: str, lengths: range, inner: int, frequent: np.ndarray | None, hot: frozenset[bytes]) -> Iterator[pa.RecordBatch]:
     """Stripes of the phrases of ``lengths`` words whose parts of ``inner`` words are all on the map of frequent ones."""
     body = MARK.join(texts).lower().translate(TO_MARK).replace(MARK, b" " + MARK + b" ")
     words = pc.ascii_split_whitespace(pa.array([body], pa.binary()).view(pa.string())).values.dictionary_encode()
     known, ids = words.dictionary, words.indices.to_numpy().astype(np.int64)
     spelled = known.view(pa.binary()).to_pylist()
     codes, usable = _word_codes(spelled), np.array([word not in (b"", MARK) for word in spelled])[ids]
+    is_hot = np.array([word in hot for word in spelled], bool)
     starts, width = np.flatnonzero(usable), 1
     if inner:
         for k in range(1, inner):
@@ -79,9 +81,9 @@ def _stripes(texts: list[bytes], lang: str, lengths: range, inner: int, frequent
             starts, prefix = starts[more], np.unique((prefix * len(known) + ids[starts + length - 2])[more], return_inverse=True)[1]
         _, at, counts = np.unique(prefix * len(known) + ids[starts + length - 1], return_index=True, return_counts=True)
         entries = ids[np.stack([starts[at] + k for k in range(length)])]
-        parts = PARTS.get(length, 1)
+        parts = np.where(is_hot[entries[:-1]].all(0), HOT_PARTS if length > 1 else WORD_PARTS, 1)
         part = (codes[entries[-1]] >> np.uint64(40)).astype(np.int64) % parts
-        stripe = prefix[at] * parts + part
+        stripe = prefix[at] * WORD_PARTS + part
         order = np.argsort(stripe, kind="stable")
         first = np.flatnonzero(np.diff(stripe[order], prepend=-1))
         bounds = pa.array(np.append(first, len(order)).astype(np.int32))
@@ -94,9 +96,11 @@ def _stripes(texts: list[bytes], lang: str, lengths: range, inner: int, frequent
         yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "prefix", "part", "following", "counts"])
 
 
-def merged_stripes(texts: DataFrame, lengths: range, inner: int = 0, frequent: Broadcast | None = None) -> DataFrame:
+def merged_stripes(texts: DataFrame, lengths: range, inner: int = 0, frequent: Broadcast | None = None, hot: dict[str, frozenset[bytes]] | None = None) -> DataFrame:
     """Entries (``lang``, ``words``, ``phrase``, ``n``) of the stripes of all ``texts``; the phrase is a prefix and its next word."""
 
+    hot = hot or {}
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[bytes]] = {}
         sizes: dict[str, int] = {}
@@ -106,10 +110,10 @@ def merged_stripes(texts: DataFrame, lengths: range, inner: int = 0, frequent: B
                 held.setdefault(lang, []).append(text)
                 sizes[lang] = sizes.get(lang, 0) + len(text)
                 if sizes[lang] > BLOCK_BYTES:
-                    yield from _stripes(held.pop(lang), lang, lengths, inner, bits)
+                    yield from _stripes(held.pop(lang), lang, lengths, inner, bits, hot.get(lang, frozenset()))
                     del sizes[lang]
         for lang in held:
-            yield from _stripes(held[lang], lang, lengths, inner, bits)
+            yield from _stripes(held[lang], lang, lengths, inner, bits, hot.get(lang, frozenset()))
 
     key = ["lang", "words", "prefix", "part"]
     stripes = texts.mapInArrow(merge, "lang string, words int, prefix string, part int, following string, counts array<int>").repartition(*key)
@@ -157,12 +161,16 @@ def phrase_counts(texts: DataFrame, max_words: int, min_count: int) -> tuple[Dat
         return texts.sparkSession.sparkContext.broadcast(bytes(map_of(phrases)))
 
     stripes = staged(merged_stripes(texts, range(1, 2)), "word-counts")
+    totals = staged(stripes.groupBy("lang").agg(F.sum("n").alias("n")), "language-words")
     words = frequent(stripes, "frequent-words")
-    pairs = frequent(merged_stripes(texts, range(2, 3), 1, shared(words)), "frequent-pairs")
+    hot: dict[str, frozenset[bytes]] = {}
+    for lang, word in words.join(F.broadcast(totals), "lang").filter(F.col("f") >= HOT_SHARE * F.col("n")).select("lang", "phrase").collect():
+        hot[lang] = hot.get(lang, frozenset()) | {word.encode()}
+    pairs = frequent(merged_stripes(texts, range(2, 3), 1, shared(words), hot), "frequent-pairs")
     out = words.unionByName(pairs)
     if max_words > 2:
-        out = out.unionByName(frequent(merged_stripes(texts, range(3, max_words + 1), 2, shared(pairs)), "frequent-phrases"))
-    return out, stripes.groupBy("lang").agg(F.sum("n").alias("n"))
+        out = out.unionByName(frequent(merged_stripes(texts, range(3, max_words + 1), 2, shared(pairs), hot), "frequent-phrases"))
+    return out, totals
 
 
 def find_collocations(
