@@ -8,7 +8,10 @@ list items carry their bullet or number, and table cells are padded into aligned
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from html.parser import HTMLParser
+from itertools import accumulate
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,6 +40,8 @@ CLOSES_PARAGRAPH = BLOCKS - {"html", "body", "option", "tr", "legend", "summary"
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 #: Tables inside this many others are set as plain blocks.
 DEEPEST_TABLE = 8
+#: The most columns and rows that HTML lets a cell cover.
+WIDEST = {"colspan": 1000, "rowspan": 65534}
 
 
 class _Flow:
@@ -64,26 +69,71 @@ class _Flow:
         return "".join(self.parts)
 
 
-class _Element:
-    __slots__ = ("tag", "hidden", "flow", "rows", "number")
+class _Cell(NamedTuple):
+    text: str
+    columns: int
+    rows: int
 
-    def __init__(self, tag: str, hidden: bool):
-        self.tag, self.hidden, self.flow, self.rows, self.number = tag, hidden, None, None, None
 
+class _Element:
+    __slots__ = ("tag", "hidden", "flow", "rows", "number", "span")
 
-def _aligned(rows: list[list[str]]) -> str:
-    """Rows of cells as lines with two spaces between columns; tall cells take several lines."""
-    widths: list[int] = []
-    split = [[cell.split("\n") for cell in row] for row in rows]
-    for row in split:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], *map(len, cell))
-    lines = []
-    for row in split:
-        for k in range(max(map(len, row), default=0)):
-            lines.append("  ".join((cell[k] if k < len(cell) else "").ljust(w) for cell, w in zip(row, widths)).rstrip())
-    return "\n".join(lines)
+    def __init__(self, tag: str, hidden: bool):
+        self.tag, self.hidden, self.flow, self.rows, self.number, self.span = tag, hidden, None, None, None, (1, 1)
+
+
+def _span(given: dict, name: str) -> int:
+    """How many columns or rows a cell covers; a ``rowspan`` of 0 covers all that follow."""
+    value = given.get(name) or ""
+    size = int(value) if re.fullmatch("[0-9]{1,9}", value) else 1
+    return min(size or (1 if name == "colspan" else WIDEST[name]), WIDEST[name])
+
+
+def _placed(rows: list[list[_Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+    """Each row's cells as (first column, column after the last, lines). A cell takes the next column
+    that no cell from a row above reaches into. Columns in which no cell starts are left out."""
+    above: list[tuple[int, int, int]] = []
+    placed = []
+    for i, row in enumerate(rows):
+        reaching, above = sorted(cell for cell in above if cell[2] > i), []
+        for start, end, last in reaching:
+            if above and above[-1][1:] == (start, last):
+                start = above.pop()[0]
+            above.append((start, end, last))
+        column, k, line = 0, 0, []
+        for cell in row:
+            while k < len(above) and above[k][0] <= column:
+                column, k = max(column, above[k][1]), k + 1
+            line.append((column, column + cell.columns, cell.text.split("\n")))
+            if cell.rows > 1:
+                above.append((column, column + cell.columns, min(i + cell.rows, len(rows))))
+            column += cell.columns
+        placed.append(line)
+    starts = sorted({start for line in placed for start, _, _ in line})
+    return [[(bisect_left(starts, start), bisect_left(starts, end), lines) for start, end, lines in line] for line in placed]
+
+
+def _aligned(rows: list[list[_Cell]]) -> str:
+    """Rows of cells as lines with two spaces between columns; tall cells take several lines, and
+    merged cells the room of all their columns. Rows without text are left out."""
+    placed = _placed(rows)
+    widths = [0] * max((end for row in placed for _, end, _ in row), default=0)
+    for start, end, lines in sorted((cell for row in placed for cell in row), key=lambda cell: cell[1] - cell[0]):
+        room = sum(widths[start:end]) + 2 * (end - start - 1)
+        widths[end - 1] += max(0, max(map(len, lines)) - room)
+    left = list(accumulate((width + 2 for width in widths), initial=0))
+    out = []
+    for row in placed:
+        if not any(lines != [""] for _, _, lines in row):
+            continue
+        for k in range(max(len(lines) for _, _, lines in row)):
+            parts, at = [], 0
+            for start, _, lines in row:
+                if k < len(lines) and lines[k]:
+                    parts += [" " * (left[start] - at), lines[k]]
+                    at = left[start] + len(lines[k])
+            out.append("".join(parts).rstrip())
+    return "\n".join(out)
 
 
 class PageRenderer(HTMLParser):
@@ -91,7 +141,7 @@ class PageRenderer(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.flows, self.open, self.tables, self.pre = [_Flow()], [], 0, 0
+        self.flows, self.open, self.lists, self.tables, self.pre = [_Flow()], [], [], 0, 0
         self.counts: dict[str, int] = {}
 
     @property
@@ -124,6 +174,8 @@ class PageRenderer(HTMLParser):
         element = _Element(tag, hidden)
         self.open.append(element)
         self.counts[tag] = self.counts.get(tag, 0) + 1
+        if tag in ("ul", "ol"):
+            self.lists.append(element)
         if hidden:
             return
         if tag == "ol":
@@ -137,7 +189,7 @@ class PageRenderer(HTMLParser):
             if tag == "tr" or not table.rows:
                 table.rows.append([])
             if tag != "tr":
-                element.flow = _Flow()
+                element.flow, element.span = _Flow(), (_span(given, "colspan"), _span(given, "rowspan"))
                 self.flows.append(element.flow)
         elif tag == "pre":
             self.pre += 1
@@ -149,11 +201,10 @@ class PageRenderer(HTMLParser):
         return next((e for e in reversed(self.open) if e.rows is not None), None) if self.tables else None
 
     def _bullet(self) -> None:
-        lists = [e for e in self.open[-200:] if e.tag in ("ul", "ol")]
         mark = "- "
-        if lists and lists[-1].number is not None:
-            mark, lists[-1].number = f"{lists[-1].number}. ", lists[-1].number + 1
-        self.flows[-1].add("  " * max(0, len(lists) - 1) + mark, keep=True)
+        if self.lists and self.lists[-1].number is not None:
+            mark, self.lists[-1].number = f"{self.lists[-1].number}. ", self.lists[-1].number + 1
+        self.flows[-1].add("  " * max(0, len(self.lists) - 1) + mark, keep=True)
 
     def handle_endtag(self, tag):
         if self.counts.get(tag):
@@ -173,15 +224,17 @@ class PageRenderer(HTMLParser):
 
     def _end(self, element: _Element) -> None:
         self.counts[element.tag] -= 1
+        if element.tag in ("ul", "ol"):
+            self.lists.pop()
         if element.hidden:
             return
         if element.flow:
             self.flows.pop()
             table = self._table()
-            (table.rows[-1] if table else []).append(element.flow.text())
+            (table.rows[-1] if table else []).append(_Cell(element.flow.text(), *element.span))
         elif element.rows is not None:
             self.tables -= 1
-            self.flows[-1].add(_aligned([r for r in element.rows if any(r)]), keep=True)
+            self.flows[-1].add(_aligned(element.rows), keep=True)
         elif element.tag == "pre":
             self.pre -= 1
         elif element.tag == "text" and self.counts.get("svg"):
