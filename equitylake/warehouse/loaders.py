@@ -47,15 +47,15 @@ class Warehouse:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def table(self, name: str, schema, keys) -> ParquetTable:
-        return ParquetTable(self.spark, self.path(name), schema, keys)
+    def table(self, name: str, schema, keys, by_year: str | None = None) -> ParquetTable:
+        return ParquetTable(self.spark, self.path(name), schema, keys, by_year)
 
     # standard tables
     def raw_prices(self):
-        return self.table("raw_stock_prices", schemas.BARS, ["ticker", "date"])
+        return self.table("raw_stock_prices", schemas.BARS, ["ticker", "date"], by_year="date")
 
     def fact_prices(self):
-        return self.table("fact_stock_prices", schemas.BARS, ["ticker", "date"])
+        return self.table("fact_stock_prices", schemas.BARS, ["ticker", "date"], by_year="date")
 
     def macro(self):
         return self.table("fact_macro_indicators", schemas.MACRO, ["date", "indicator"])

@@ -12,11 +12,18 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^_v(\d{6})$")
+#: Folder column of tables stored by year, such as ``stored_year=2024``.
+YEAR = "stored_year"
+
+
+def _year(date_col: str) -> Column:
+    return F.year(date_col).cast("string")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -50,13 +57,17 @@ def counted(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:
 
 
 class ParquetTable:
-    """A keyed Parquet table at ``path``, optionally stored as versions."""
+    """A keyed Parquet table at ``path``, optionally stored as versions.
+
+    With ``by_year``, a date column of the key, rows are stored in one folder a year, and
+    appends look for stored keys only in the years and between the dates of the new rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str], by_year: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = keys
+        self.by_year = by_year
 
     # ------------------------------------------------------------ reading
 
@@ -73,38 +84,61 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The stored rows, or an empty frame of the table's schema if nothing is stored."""
-        current = self._current()
+        return self._stored().select(self.schema.names)
+
+    def _stored(self) -> DataFrame:
+        """The stored rows, with their year if they are stored by year."""
+        current, schema = self._current(), StructType(list(self.schema.fields))
+        if self.by_year:
+            schema = schema.add(YEAR, "string")
         if current is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(current)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(current)
+
+    def stored_keys(self, rows: DataFrame) -> DataFrame:
+        """Stored keys that ``rows`` can share: all of them, or those of the same years and dates."""
+        stored = self._stored()
+        if self.by_year:
+            date = F.col(self.by_year)
+            years, first, last = rows.agg(F.collect_set(_year(self.by_year)), F.min(date), F.max(date)).first()
+            stored = stored.where(F.col(YEAR).isin(years) & date.between(first, last))
+        return stored.select(*self.keys)
 
     # ------------------------------------------------------------ writing
 
-    def _writer(self, df: DataFrame):
-        return df.select(*[f.name for f in self.schema.fields]).write
+    def _write(self, rows: DataFrame, path: str, mode: str) -> int:
+        """Write ``rows`` and return their number."""
+        rows = rows.select(*self.schema.names)
+        if self.by_year:
+            # one shuffle by year keeps the number of files small; adaptive execution splits large years
+            rows = rows.withColumn(YEAR, _year(self.by_year)).hint("rebalance", F.col(YEAR))
+        rows, obs = counted(rows)
+        writer = rows.write.mode(mode)
+        (writer.partitionBy(YEAR) if self.by_year else writer).parquet(path)
+        return int(obs.get.get("n", 0))
 
     def append_new(self, rows: DataFrame) -> int:
         """Append rows whose key is not stored yet; returns the number appended.
         ``rows`` must hold one row per key."""
         if self._current() not in (None, self.path):
             raise ValueError("append_new works on unversioned tables")
-        stored = self.read().select(*self.keys)
-        fresh = rows.join(stored, self.keys, "left_anti")
-        fresh, obs = counted(fresh)
-        self._writer(fresh).mode("append").parquet(self.path)
-        return int(obs.get.get("n", 0))
+        if not self.exists():
+            return self._write(rows, self.path, "append")
+        if not self.by_year:
+            return self._write(rows.join(self.stored_keys(rows), self.keys, "left_anti"), self.path, "append")
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)  # read for its dates, then for the join
+        try:
+            return self._write(rows.join(self.stored_keys(rows), self.keys, "left_anti"), self.path, "append")
+        finally:
+            rows.unpersist()
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table with ``rows`` (which must not read this table)."""
-        rows, obs = counted(rows)
-        self._writer(rows).mode("overwrite").parquet(self.path)
-        return int(obs.get.get("n", 0))
+        return self._write(rows, self.path, "overwrite")
 
     def write_version(self, rows: DataFrame) -> int:
         """Commit ``rows`` as the table's next version; readers switch when the
         version's ``_SUCCESS`` marker appears. Safe when ``rows`` reads this table."""
         versions = [int(_VERSION.match(d).group(1)) for d in list_dirs(self.spark, self.path) if _VERSION.match(d)]
         target = os.path.join(self.path, f"_v{(max(versions) + 1) if versions else 1:06d}")
-        rows, obs = counted(rows)
-        self._writer(rows).mode("overwrite").parquet(target)
-        return int(obs.get.get("n", 0))
+        return self._write(rows, target, "overwrite")
