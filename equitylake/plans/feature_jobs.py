@@ -22,7 +22,7 @@ from equitylake.plans import inputs
 
 
 def _bars(spark, base):
-    return inputs.bars(spark, base)
+    return inputs.series(spark, base)
 
 
 def technical_features(spark: SparkSession, base: str) -> DataFrame:
