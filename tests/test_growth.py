@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from equitylake.models import datasets as ds
 from equitylake.operators import indicators as ind
 from equitylake.operators.features import all_features, feature_matrix
+from equitylake.plans import inputs
 from equitylake.sources.landed import landed_path, stream_landed
 from equitylake.sources.schemas import BARS, LANDED, STATEMENTS
 from equitylake.streaming.ingest import run_stream
@@ -67,3 +68,23 @@ def test_waiting_deliveries_are_taken_together(spark):
         feed.coalesce(1).write.mode("append").parquet(landed_path(base, "bar_feed"))
     run_stream(stream_landed(spark, base, "bar_feed"), lambda batch, i: seen.append(i), os.path.join(base, "checkpoint"))
     assert seen == [0]
+
+
+def test_quantiles_of_features_are_merged_apart(spark):
+    values = spark.createDataFrame([(i % 2, float(i)) for i in range(9)] + [(1, None)], "i int, value double").repartition(3)
+    merged = ds.value_quantiles(values, [0.5], 1000)
+    assert "SinglePartition" not in "".join(plan(merged))
+    assert {r.i: (r.rows, r.known, r.quantiles) for r in merged.collect()} == {0: (5, 5, [4.0]), 1: (5, 4, [3.0])}
+
+
+def test_large_landed_files_are_not_sorted_whole(spark):
+    base, at = tempfile.mkdtemp(prefix="landed-"), dt.datetime(2024, 1, 2)
+    rows = [(" a", dt.date(2024, 1, 1), close, at + dt.timedelta(hours=i)) for i, close in enumerate((5.0, 6.0))]
+    feed = spark.createDataFrame(rows, "ticker string, date date, close double, received_at timestamp")
+    feed = feed.withColumns({f.name: F.lit(1).cast(f.dataType) for f in LANDED["bar_feed"].fields if f.name not in feed.columns})
+    feed.select(LANDED["bar_feed"].names).write.parquet(landed_path(base, "bar_feed"))
+    series = inputs.series(spark, base)
+    lines = plan(series)
+    deepest = max(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert not [line for line in lines[deepest:] if "Aggregate" in line]
+    assert [(r.ticker, r.close) for r in series.collect()] == [("A", 5.0)]
