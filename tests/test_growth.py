@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from equitylake.models import datasets as ds
 from equitylake.operators import indicators as ind
 from equitylake.operators.features import all_features, feature_matrix
-from equitylake.plans import inputs
+from equitylake.plans import inputs, warehouse_jobs
 from equitylake.sources.landed import landed_path, stream_landed
 from equitylake.sources.schemas import BARS, LANDED, STATEMENTS
 from equitylake.streaming.ingest import run_stream
@@ -88,3 +88,12 @@ def test_large_landed_files_are_not_sorted_whole(spark):
     deepest = max(i for i, line in enumerate(lines) if "Exchange" in line)
     assert not [line for line in lines[deepest:] if "Aggregate" in line]
     assert [(r.ticker, r.close) for r in series.collect()] == [("A", 5.0)]
+
+
+def test_a_delivery_is_read_without_the_others(spark):
+    at = dt.datetime(2024, 1, 2)
+    rows = [("A", 5.0, at, 2), ("B", 6.0, at, 1), ("C", 7.0, at - dt.timedelta(1), 3), ("D", 8.0, None, 1)]
+    feed = spark.createDataFrame(rows, "ticker string, close double, received_at timestamp, batch_id long")
+    deliveries = warehouse_jobs._by_delivery(feed, os.path.join(tempfile.mkdtemp(prefix="landed-"), "deliveries"))
+    assert [(batch, [r.ticker for r in landed.collect()]) for _, batch, landed in deliveries] == [(3, ["C"]), (1, ["B"]), (2, ["A"])]
+    assert len({file for *_, landed in deliveries for file in landed.inputFiles()}) == 3
